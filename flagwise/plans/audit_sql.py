@@ -285,3 +285,14 @@ SELECT source_file, n_vendor AS VendorID, tpep_pickup_datetime, tpep_dropoff_dat
   raw_invalid_DOLocationID
 FROM n
 """
+
+# Per-file counts of files with rows (what a stream over the trip rows sees).
+FILE_COUNTS_OF_ROWS = f"""
+WITH {FLAGGED_TRIPS_CTE}
+SELECT source_file AS file, CAST(year AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS rows,
+  {_COUNTS}
+FROM f GROUP BY source_file, year
+"""
+
+# Monthly rows with file year, month and flag_any.
+ROWS_WITH_FLAG_ANY = f"WITH {FLAGGED_TRIPS_CTE}\nSELECT {TRIP_COLUMNS}, year, month, flag_any FROM f\n"

@@ -269,3 +269,11 @@ FROM f LEFT JOIN taxi_zones pz ON pz.location_id = f.PULocationID
        LEFT JOIN taxi_zones dz ON dz.location_id = f.DOLocationID
 GROUP BY 1, 2
 """
+
+# Joint missingness per file year and provider, counts only.
+NULL_PATTERN_COUNTS_BY_YEAR_VENDOR = f"""
+WITH {MONTHLY_TRIPS_CTE}
+SELECT CAST(year AS INTEGER) AS year, CAST(VendorID AS BIGINT) AS VendorID, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count_if({_NULL_PATTERN}) AS BIGINT) AS null_pattern_rows
+FROM m GROUP BY 1, 2
+"""
