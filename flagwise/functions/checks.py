@@ -28,14 +28,26 @@ def is_whole(v: Column) -> Column:
     return v % F.lit(1.0) == F.lit(0.0)
 
 
-def in_code_set(c: Column | str, codes: Iterable[int | float]) -> Column:
-    """Value is a whole number in the allowed code list (never null)."""
+def in_code_set(c: Column | str, codes: Iterable[int | float], integral: bool = False) -> Column:
+    """Value is a whole number in the allowed code list (never null).
+
+    ``integral`` says the column already has an integer type, so the value is
+    compared as it is, without a cast.
+    """
+    if integral:
+        return F.coalesce(_col(c).isin([int(x) for x in codes]), F.lit(False))
     v = as_double(c)
     return F.coalesce(v.isin([float(x) for x in codes]), F.lit(False))
 
 
-def whole_in_range(c: Column | str, lo: int | float, hi: int | float) -> Column:
-    """Value is a whole number inside the inclusive range [lo, hi] (never null)."""
+def whole_in_range(c: Column | str, lo: int | float, hi: int | float, integral: bool = False) -> Column:
+    """Value is a whole number inside the inclusive range [lo, hi] (never null).
+
+    For a column of integer type (``integral``) only the range is tested.
+    """
+    if integral:
+        x = _col(c)
+        return F.coalesce((x >= F.lit(int(lo))) & (x <= F.lit(int(hi))), F.lit(False))
     v = as_double(c)
     inside = (v >= F.lit(float(lo))) & (v <= F.lit(float(hi))) & is_whole(v)
     return F.coalesce(inside, F.lit(False))

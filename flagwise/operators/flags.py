@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from flagwise.functions.checks import any_of, in_code_set, whole_in_range
 from flagwise.functions.rules import MAIN_FLAGS, REPORT_FLAGS, TRIP_RULES, TripRules
@@ -42,24 +43,32 @@ def null_pattern(rules: TripRules = TRIP_RULES) -> Column:
     )
 
 
-def invalid_vendor(rules: TripRules = TRIP_RULES) -> Column:
-    return ~in_code_set(rules.vendor, rules.valid_vendor_ids)
+def integral_columns(df: DataFrame) -> frozenset[str]:
+    """Columns of integer type; their checks need no cast and no whole-number test."""
+    return frozenset(f.name for f in df.schema.fields if isinstance(f.dataType, IntegralType))
 
 
-def invalid_passenger_count(rules: TripRules = TRIP_RULES) -> Column:
-    return ~whole_in_range(rules.passenger_count, *rules.passenger_range)
+def invalid_vendor(rules: TripRules = TRIP_RULES, ints: frozenset[str] = frozenset()) -> Column:
+    return ~in_code_set(rules.vendor, rules.valid_vendor_ids, rules.vendor in ints)
 
 
-def invalid_ratecode(rules: TripRules = TRIP_RULES) -> Column:
-    return ~in_code_set(rules.ratecode, rules.valid_ratecode_ids)
+def invalid_passenger_count(rules: TripRules = TRIP_RULES, ints: frozenset[str] = frozenset()) -> Column:
+    c = rules.passenger_count
+    return ~whole_in_range(c, *rules.passenger_range, integral=c in ints)
 
 
-def invalid_pu_location(rules: TripRules = TRIP_RULES) -> Column:
-    return ~whole_in_range(rules.pu_location, *rules.zone_range)
+def invalid_ratecode(rules: TripRules = TRIP_RULES, ints: frozenset[str] = frozenset()) -> Column:
+    return ~in_code_set(rules.ratecode, rules.valid_ratecode_ids, rules.ratecode in ints)
 
 
-def invalid_do_location(rules: TripRules = TRIP_RULES) -> Column:
-    return ~whole_in_range(rules.do_location, *rules.zone_range)
+def invalid_pu_location(rules: TripRules = TRIP_RULES, ints: frozenset[str] = frozenset()) -> Column:
+    c = rules.pu_location
+    return ~whole_in_range(c, *rules.zone_range, integral=c in ints)
+
+
+def invalid_do_location(rules: TripRules = TRIP_RULES, ints: frozenset[str] = frozenset()) -> Column:
+    c = rules.do_location
+    return ~whole_in_range(c, *rules.zone_range, integral=c in ints)
 
 
 def equal_time(rules: TripRules = TRIP_RULES) -> Column:
@@ -90,23 +99,26 @@ def dst_fallback(year: Column | str = "year", rules: TripRules = TRIP_RULES) ->
     return F.coalesce(hit, F.lit(False))
 
 
-def main_flag_columns(rules: TripRules = TRIP_RULES) -> dict[str, Column]:
-    """The eight main rules, with the location rule as the OR of both zone checks."""
+def main_flag_columns(rules: TripRules = TRIP_RULES, ints: frozenset[str] = frozenset()) -> dict[str, Column]:
+    """The eight main rules, with the location rule as the OR of both zone checks.
+
+    ``ints`` names the columns of integer type (see ``integral_columns``).
+    """
     return {
         "flag_negative_money": negative_money(rules),
         "flag_null_pattern": null_pattern(rules),
-        "flag_invalid_vendor_id": invalid_vendor(rules),
-        "flag_invalid_passenger_count": invalid_passenger_count(rules),
-        "flag_invalid_ratecode_id": invalid_ratecode(rules),
-        "flag_invalid_location_id": invalid_pu_location(rules) | invalid_do_location(rules),
+        "flag_invalid_vendor_id": invalid_vendor(rules, ints),
+        "flag_invalid_passenger_count": invalid_passenger_count(rules, ints),
+        "flag_invalid_ratecode_id": invalid_ratecode(rules, ints),
+        "flag_invalid_location_id": invalid_pu_location(rules, ints) | invalid_do_location(rules, ints),
         "flag_equal_time": equal_time(rules),
         "flag_reverse_time": reverse_time(rules),
     }
 
 
-def flag_any_column(rules: TripRules = TRIP_RULES) -> Column:
+def flag_any_column(rules: TripRules = TRIP_RULES, ints: frozenset[str] = frozenset()) -> Column:
     """True when any of the eight main rules holds; sub-flags add nothing."""
-    return any_of(main_flag_columns(rules).values())
+    return any_of(main_flag_columns(rules, ints).values())
 
 
 def add_flags(df: DataFrame, year_col: str = "year", rules: TripRules = TRIP_RULES) -> DataFrame:
@@ -115,17 +127,18 @@ def add_flags(df: DataFrame, year_col: str = "year", rules: TripRules = TRIP_RUL
     ``year_col`` is the file year (from the file name), which picks the
     clock-fallback date.
     """
+    ints = integral_columns(df)
     out = df.withColumns(
         {
             "flag_negative_money": negative_money(rules),
             "flag_null_pattern": null_pattern(rules),
-            "flag_invalid_vendor_id": invalid_vendor(rules),
-            "flag_invalid_passenger_count": invalid_passenger_count(rules),
-            "flag_invalid_ratecode_id": invalid_ratecode(rules),
+            "flag_invalid_vendor_id": invalid_vendor(rules, ints),
+            "flag_invalid_passenger_count": invalid_passenger_count(rules, ints),
+            "flag_invalid_ratecode_id": invalid_ratecode(rules, ints),
             "flag_equal_time": equal_time(rules),
             "flag_reverse_time": reverse_time(rules),
-            "flag_invalid_pu_location_id": invalid_pu_location(rules),
-            "flag_invalid_do_location_id": invalid_do_location(rules),
+            "flag_invalid_pu_location_id": invalid_pu_location(rules, ints),
+            "flag_invalid_do_location_id": invalid_do_location(rules, ints),
             "flag_dst_fallback": dst_fallback(year_col, rules),
         }
     )
@@ -144,12 +157,12 @@ def add_flags(df: DataFrame, year_col: str = "year", rules: TripRules = TRIP_RUL
 
 def add_flag_any(df: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
     """Append only ``flag_any``; cheaper when sub-flags are not reported."""
-    return df.withColumn("flag_any", flag_any_column(rules))
+    return df.withColumn("flag_any", flag_any_column(rules, integral_columns(df)))
 
 
 def add_main_flags(df: DataFrame, rules: TripRules = TRIP_RULES, with_any: bool = True) -> DataFrame:
     """Append the eight main flags (and ``flag_any``) without the year-dependent sub-flags."""
-    out = df.withColumns(main_flag_columns(rules))
+    out = df.withColumns(main_flag_columns(rules, integral_columns(df)))
     if with_any:
         out = out.withColumn("flag_any", any_of(MAIN_FLAGS))
     return out

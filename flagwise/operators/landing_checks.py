@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagwise.sources.landing import PERIOD_PATTERN, has_period, is_monthly_path
+from flagwise.sources.landing import file_month, file_year, has_period, is_monthly_path
 
 
 def missing_months(deliveries: DataFrame) -> DataFrame:
@@ -16,13 +16,11 @@ def missing_months(deliveries: DataFrame) -> DataFrame:
     as delivered.
     """
     p = F.col("file_path")
-    months = deliveries.filter(is_monthly_path(p) & has_period(p)).select(
-        (
-            F.regexp_extract(p, PERIOD_PATTERN, 1).cast("int") * 12
-            + F.regexp_extract(p, PERIOD_PATTERN, 2).cast("int")
-            - 1
-        ).alias("idx")
-    ).distinct()
+    months = (
+        deliveries.filter(is_monthly_path(p) & has_period(p))
+        .select((file_year(p) * 12 + file_month(p) - 1).alias("idx"))
+        .distinct()
+    )
     span = months.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
     every = span.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("idx"))
     gaps = every.join(months, "idx", "left_anti")

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Trip timestamps are zone-less wall-clock values; a fixed session zone keeps
     # any zoned conversion from depending on the machine.
     "spark.sql.session.timeZone": "UTC",

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 MONTHLY_PREFIX = "yellow_tripdata_"
 MONTHLY_SUFFIX = ".parquet"
-# The file period is the YYYY-MM right before the suffix.
-PERIOD_PATTERN = r"(\d{4})-(\d{2})\.parquet$"
 
 
 class NoMonthlyFilesError(ValueError):
@@ -32,26 +30,39 @@ def is_monthly_path(path: Column | str) -> Column:
     return ~p.contains("/") & p.startswith(MONTHLY_PREFIX) & p.endswith(MONTHLY_SUFFIX)
 
 
+def _bad_name(path: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("cannot read YYYY-MM from monthly file name: "), path))
+
+
+# A monthly name ends with "YYYY-MM.parquet": the period is a fixed-width tail,
+# so it is cut out by position and only that 7-character piece is checked.
+_TAIL = len("YYYY-MM.parquet")
+
+
 def has_period(path: Column | str) -> Column:
-    return _c(path).rlike(PERIOD_PATTERN)
+    """True when the name ends with ``YYYY-MM.parquet``."""
+    p = _c(path)
+    return p.endswith(MONTHLY_SUFFIX) & F.substring(p, -_TAIL, 7).rlike(r"^[0-9]{4}-[0-9]{2}$")
 
 
-def _bad_name(path: Column) -> Column:
-    return F.raise_error(F.concat(F.lit("cannot read YYYY-MM from monthly file name: "), path))
+def _year_text(p: Column) -> Column:
+    return F.substring(p, -_TAIL, 4)
+
+
+def _month_text(p: Column) -> Column:
+    return F.substring(p, -_TAIL + 5, 2)
 
 
 def file_year(path: Column | str) -> Column:
     """Year from a monthly file name; raises for a name without the YYYY-MM ending."""
     p = _c(path)
-    y = F.regexp_extract(p, PERIOD_PATTERN, 1)
-    return F.when(y == "", _bad_name(p)).otherwise(y).cast("int")
+    return F.when(has_period(p), _year_text(p).cast("int")).otherwise(_bad_name(p).cast("int"))
 
 
 def file_month(path: Column | str) -> Column:
     """Month from a monthly file name (not range-checked); raises like ``file_year``."""
     p = _c(path)
-    m = F.regexp_extract(p, PERIOD_PATTERN, 2)
-    return F.when(m == "", _bad_name(p)).otherwise(m).cast("int")
+    return F.when(has_period(p), _month_text(p).cast("int")).otherwise(_bad_name(p).cast("int"))
 
 
 def with_file_period(df: DataFrame, path_col: str = "source_file") -> DataFrame:
@@ -129,8 +140,8 @@ def landing_inventory(deliveries: DataFrame) -> DataFrame:
             "delivery_id",
             "file_path",
             status.alias("status"),
-            F.when(monthly, F.regexp_extract(p, PERIOD_PATTERN, 1).cast("int")).alias("year"),
-            F.when(monthly, F.regexp_extract(p, PERIOD_PATTERN, 2).cast("int")).alias("month"),
+            F.when(monthly, _year_text(p).cast("int")).alias("year"),
+            F.when(monthly, _month_text(p).cast("int")).alias("month"),
             (F.col("delivered_at") >= F.col("last_delivered_at")).alias("is_latest"),
         )
     )
