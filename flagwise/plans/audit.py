@@ -78,18 +78,23 @@ def reports_from_per_file(per_file: DataFrame) -> AuditReports:
 def run_audit(
     spark: SparkSession,
     trips: DataFrame,
-    deliveries: DataFrame,
+    deliveries: DataFrame | None = None,
     reports_dir: str | None = None,
     flagged_dir: str | None = None,
     rules: TripRules = TRIP_RULES,
+    files: DataFrame | None = None,
 ) -> AuditReports:
     """Audit every monthly file; optionally write flagged rows and the four CSV reports.
 
-    Fails when the landing log lists no monthly file, and (through the name
-    check inside the year column) on a monthly name without a YYYY-MM ending.
-    Reports are written only after every file is counted.
+    The file list (``file``, ``year``) comes from ``files`` or else from the
+    landing log ``deliveries``; files on it without rows get zero counts.
+    Fails when there is no monthly file, and (through the name check inside
+    the year column) on a monthly name without a YYYY-MM ending. Reports are
+    written only after every file is counted.
     """
-    files = require_rows(monthly_file_list(deliveries), "landing log lists no monthly trip file")
+    if files is None:
+        files = monthly_file_list(deliveries)
+    files = require_rows(files, "no monthly trip file to audit")
     if flagged_dir is not None:
         sinks.write_flagged(flagged_export_rows(trips, rules), flagged_dir)
         counted = spark.read.parquet(flagged_dir).select("source_file", "year", *REPORT_FLAGS)
