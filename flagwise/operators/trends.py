@@ -43,17 +43,25 @@ def time_anomalies_by_pickup_hour(trips: DataFrame, rules: TripRules = TRIP_RULE
 def flag_cooccurrence(trips: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
     """Rows where both flags of each ordered pair of main flags hold (64 rows).
 
-    One global aggregation computes all 64 counts in a single pass; the
-    result row is then unpivoted.
+    Rows are first counted per combination of the eight flags, at most 256
+    groups after the map-side partial aggregation; the 64 pair counts are then
+    sums over those few combination rows.
     """
     flagged = add_main_flags(trips, rules, with_any=False)
+    combos = flagged.groupBy(*MAIN_FLAGS).agg(F.count(F.lit(1)).alias("n"))
     pairs = [(a, b) for a in MAIN_FLAGS for b in MAIN_FLAGS]
-    counts = flagged.agg(*[F.count_if(F.col(a) & F.col(b)).alias(f"p{i}") for i, (a, b) in enumerate(pairs)])
-    entries = [
-        F.struct(F.lit(_short(a)).alias("flag_a"), F.lit(_short(b)).alias("flag_b"), F.col(f"p{i}").alias("rows"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return counts.select(F.inline(F.array(*entries)))
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(_short(a)).alias("flag_a"),
+                F.lit(_short(b)).alias("flag_b"),
+                F.when(F.col(a) & F.col(b), F.col("n")).otherwise(F.lit(0)).alias("n"),
+            )
+            for a, b in pairs
+        ]
+    )
+    stacked = combos.select(F.inline(entries))
+    return stacked.groupBy("flag_a", "flag_b").agg(F.sum("n").cast("bigint").alias("rows"))
 
 
 def flag_combinations(trips: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:

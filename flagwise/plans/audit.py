@@ -7,10 +7,11 @@ Plan shape (one pass over the rows per output):
       -> partial aggregate per file -> shuffle of one row per file and task
       -> final aggregate -> outer join with the landing file list (both tiny)
 
-All reports derive from the per-file summary, which is checkpointed to the
-shared work folder once so that each report does not rescan the rows. When
+All reports derive from the per-file summary, so no report rescans the rows. When
 flagged output is requested, rows are written first and the per-file summary
 is computed from the written flag columns, so the raw data is read once.
+The per-file summary is written once to the shared work folder and read
+back, which cuts the lineage without computing it twice.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from flagwise.functions.rules import REPORT_FLAGS, TRIP_RULES, TripRules
 from flagwise.operators import reports
 from flagwise.operators.evidence import keep_invalid_evidence, narrow_code_types
 from flagwise.operators.flags import add_flags
-from flagwise.session import work_root
+from flagwise.session import materialize
 from flagwise.sources import sinks
 from flagwise.sources.landing import (
+    NoMonthlyFilesError,
+    is_monthly_path,
     monthly_file_list,
     monthly_rows,
     require_rows,
@@ -93,15 +96,17 @@ def run_audit(
     written only after every file is counted.
     """
     if files is None:
+        # The landing log is tiny: check it before any row is read.
+        require_rows(deliveries.filter(is_monthly_path("file_path")), "landing log lists no monthly trip file")
         files = monthly_file_list(deliveries)
-    files = require_rows(files, "no monthly trip file to audit")
     if flagged_dir is not None:
         sinks.write_flagged(flagged_export_rows(trips, rules), flagged_dir)
         counted = spark.read.parquet(flagged_dir).select("source_file", "year", *REPORT_FLAGS)
     else:
         counted = flagged_trips(trips, rules)
-    work_root(spark)
-    per_file = reports.per_file_summary(counted, files).checkpoint(eager=True)
+    per_file = materialize(reports.per_file_summary(counted, files), "per-file-summary")
+    if per_file.isEmpty():
+        raise NoMonthlyFilesError("no monthly trip file to audit")
     out = reports_from_per_file(per_file)
     if reports_dir is not None:
         sinks.write_reports(out.as_csv_reports(), reports_dir)

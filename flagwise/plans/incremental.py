@@ -38,7 +38,7 @@ from flagwise.functions.rules import REPORT_FLAGS, TRIP_RULES, TripRules
 from flagwise.operators import reports
 from flagwise.operators.landing_checks import deliveries_to_audit
 from flagwise.plans.audit import AuditReports, flagged_export_rows, flagged_trips, reports_from_per_file
-from flagwise.session import work_root
+from flagwise.session import materialize
 from flagwise.sources import sinks
 from flagwise.sources.landing import file_month, file_year
 
@@ -121,10 +121,9 @@ def run_incremental_audit(
     ``history`` is an earlier run log kept outside the store (for example the
     runs table of a previous system); the store's own log is always read.
     """
-    work_root(spark)
     started = dt.datetime.now().replace(microsecond=0)
     # Freeze the decision: the run log is appended to below, which would change it.
-    pending = deliveries_to_audit(deliveries, run_log(spark, store, history)).checkpoint(eager=True)
+    pending = materialize(deliveries_to_audit(deliveries, run_log(spark, store, history)), "pending-deliveries")
     files = pending.select(
         F.col("file_path").alias("file"), file_year("file_path").alias("year"), file_month("file_path").alias("month")
     )
