@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagwise.operators import flags as rules_
+from flagwise.operators import flags as flag_rules
 from flagwise.operators import reports
 from flagwise.operators.evidence import EVIDENCE_PREFIX, keep_invalid_evidence, narrow_code_types
 from flagwise.plans.audit import flagged_export_rows, flagged_trips, run_audit
@@ -147,7 +147,7 @@ def narrow_code_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_trip_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly rows that break none of the main rules, with file year and month."""
-    rows = rules_.add_flag_any(monthly_trips(spark, tables_dir))
+    rows = flag_rules.add_flag_any(monthly_trips(spark, tables_dir))
     return rows.filter(~F.col("flag_any")).select(*TRIP_COLUMNS, "year", "month")
 
 
@@ -276,13 +276,13 @@ def flag_any(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tpep_dropoff_datetime",
     )
     rows = monthly_rows(tables.trip_records(spark, tables_dir)).select(*cols)
-    return rules_.add_flag_any(rows)
+    return flag_rules.add_flag_any(rows)
 
 
 def dst_fallback_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clock-fallback reversed trips themselves, for manual review."""
     rows = monthly_trips(spark, tables_dir)
-    return rows.filter(rules_.dst_fallback("year")).select(
+    return rows.filter(flag_rules.dst_fallback("year")).select(
         "source_file", "year", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime"
     )
 

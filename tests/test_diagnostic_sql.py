@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from flagwise.plans import diagnostic_jobs as jobs
 from flagwise.plans import diagnostic_sql as sql

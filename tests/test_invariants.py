@@ -6,7 +6,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flagwise.functions.rules import MAIN_FLAGS, REPORT_FLAGS
