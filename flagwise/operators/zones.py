@@ -16,7 +16,7 @@ from flagwise.operators.flags import add_flag_any
 
 
 def _zones(zones: DataFrame) -> DataFrame:
-    # location_id is unique by contract; dropDuplicates keeps a repeated row from doubling counts.
+    # location_id is meant to be unique; dropDuplicates keeps a repeated row from doubling counts.
     return zones.select("location_id", "borough", "zone").dropDuplicates(["location_id"])
 
 

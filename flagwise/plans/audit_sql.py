@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audit jobs in ``audit_jobs``.
+"""DuckDB SQL stating what each audit job in ``audit_jobs`` returns.
 
 Each constant states, over the raw tables registered as views under their
 table names, what the job of the same name returns. The tests run both and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``diagnostic_jobs``.
+"""DuckDB SQL stating what each job in ``diagnostic_jobs`` returns, used by the tests.
 
 Approximate jobs (fare quantiles, distinct routes) have no entry: their
 tests compare them with exact answers within the stated error instead.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``schema_jobs``."""
+"""DuckDB SQL stating what each job in ``schema_jobs`` returns, used by the tests."""
 
 _MONTHLY = "strpos(file_path, '/') = 0 AND starts_with(file_path, 'yellow_tripdata_') AND ends_with(file_path, '.parquet')"
 

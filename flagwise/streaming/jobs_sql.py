@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs: their final state after the
+"""DuckDB SQL for the streaming jobs: their final state after the
 whole trip table has streamed in equals these batch queries."""
 
 from flagwise.plans.audit_sql import FILE_COUNTS_OF_ROWS, ROWS_WITH_FLAG_ANY

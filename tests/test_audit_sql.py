@@ -1,4 +1,4 @@
-"""Audit jobs against their reference SQL, at two scales and on the odd tables."""
+"""Audit jobs against their DuckDB SQL, at two scales and on the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Diagnostic jobs against their reference SQL, and sketches against exact answers."""
+"""Diagnostic jobs against their DuckDB SQL, and sketches against exact answers."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Schema and landing-log jobs against their reference SQL."""
+"""Schema and landing-log jobs against their DuckDB SQL."""
 
 from __future__ import annotations
 
