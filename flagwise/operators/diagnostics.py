@@ -9,12 +9,15 @@ aggregated rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagwise.functions.rounding import pct_half_up
 from flagwise.functions.rules import MAIN_FLAGS, TRIP_RULES, TripRules
 from flagwise.operators.flags import add_flag_any, add_main_flags, negative_money, null_pattern
+from flagwise.session import materialize
 
 
 def null_pattern_by_year_vendor(trips: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
@@ -138,3 +141,30 @@ def rolling_flagged_share_by_vendor(trips: DataFrame, rules: TripRules = TRIP_RU
         "flagged",
         pct_half_up(F.sum("flagged").over(w), F.sum("rows").over(w), 4).alias("rolling_pct"),
     )
+
+
+@dataclass
+class NullPatternDiagnostic:
+    """The three views of the joint-missingness diagnostic."""
+
+    by_year_vendor: DataFrame
+    vendors_by_year: DataFrame
+    vendor_share: DataFrame
+
+
+def null_pattern_diagnostic(trips: DataFrame, rules: TripRules = TRIP_RULES) -> NullPatternDiagnostic:
+    """All three views from one scan: the (year, provider) counts are written once, and the
+    provider lists and shares are derived from that small table rather than from the rows."""
+    by_year_vendor = materialize(null_pattern_by_year_vendor(trips, rules), "null-pattern-by-year-vendor")
+    keys = by_year_vendor.select("year", "VendorID")
+    per_vendor = by_year_vendor.groupBy("VendorID").agg(F.sum("null_pattern_rows").cast("bigint").alias("n"))
+    share = per_vendor.select(
+        "VendorID",
+        F.col("n").alias("null_pattern_rows"),
+        pct_half_up("n", F.sum("n").over(Window.partitionBy()), 2).alias("pct_of_all_null_pattern"),
+    )
+    return NullPatternDiagnostic(
+        by_year_vendor=by_year_vendor,
+        vendors_by_year=vendors_by_year(keys.withColumnRenamed("VendorID", rules.vendor), rules),
+        vendor_share=share,
+    )

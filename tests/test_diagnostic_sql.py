@@ -84,3 +84,15 @@ def test_fare_quantiles_rank_error(spark, scale):
             hi = sum(1 for x in fares if x <= v)
             target = p * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_combined_null_pattern_diagnostic_matches_single_jobs(spark):
+    from flagwise.operators.diagnostics import null_pattern_diagnostic
+    from flagwise.plans.audit_jobs import monthly_trips
+
+    d = tables_dir("odd")
+    out = null_pattern_diagnostic(monthly_trips(spark, d))
+    con = duck_for(d)
+    assert_same(out.by_year_vendor, con, sql.NULL_PATTERN_VENDOR_DIAGNOSTIC)
+    assert_same(out.vendors_by_year, con, sql.VENDORS_BY_YEAR)
+    assert_same(out.vendor_share, con, sql.NULL_PATTERN_VENDOR_SHARE)
