@@ -76,3 +76,73 @@ def test_both_spellings_fail(spark, tmp_path):
     pq.write_table(t, tmp_path / "yellow_tripdata_2024-01.parquet")
     with pytest.raises(SchemaConflictError):
         ingest_monthly_folder(spark, str(tmp_path))
+
+
+def _trip_table(n: int, with_fee: bool = True):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up trips: valid codes and a 20-minute ride.
+    cols = {
+        "VendorID": pa.array([1] * n, pa.int64()),
+        "tpep_pickup_datetime": pa.array([dt.datetime(2024, 1, 5, 10, 0)] * n, pa.timestamp("us")),
+        "tpep_dropoff_datetime": pa.array([dt.datetime(2024, 1, 5, 10, 20)] * n, pa.timestamp("us")),
+        "passenger_count": pa.array([1.0] * n),
+        "RatecodeID": pa.array([1.0] * n),
+        "store_and_fwd_flag": pa.array(["N"] * n),
+        "PULocationID": pa.array([100] * n, pa.int64()),
+        "DOLocationID": pa.array([200] * n, pa.int64()),
+        "fare_amount": pa.array([10.0] * n),
+        "total_amount": pa.array([12.0] * n),
+    }
+    if with_fee:
+        cols["airport_fee"] = pa.array([0.0] * n)
+    return pa.table(cols)
+
+
+def test_only_empty_files_give_zero_shares(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    pq.write_table(_trip_table(0), tmp_path / "yellow_tripdata_2024-01.parquet")
+    out = audit_folder(spark, str(tmp_path))
+    assert [tuple(r) for r in out.per_file.select("file", "rows", "flag_any").collect()] == [
+        ("yellow_tripdata_2024-01.parquet", 0, 0)
+    ]
+    assert {r.pct_of_dataset for r in out.categories.collect()} == {0.0}
+    assert {r.pct_of_dataset for r in out.clean_vs_flagged.collect()} == {0.0}
+    assert out.per_year.collect()[0].flagged_pct is None
+
+
+def test_absent_fee_columns_are_added_as_null(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    pq.write_table(_trip_table(3, with_fee=False), tmp_path / "yellow_tripdata_2024-01.parquet")
+    pq.write_table(_trip_table(2), tmp_path / "yellow_tripdata_2024-02.parquet")
+    got = ingest_monthly_folder(spark, str(tmp_path))
+    rows = got.groupBy("source_file").agg(
+        F.count_if(F.col("airport_fee").isNull()).alias("fee_nulls"),
+        F.count_if(F.col("cbd_congestion_fee").isNull()).alias("cbd_nulls"),
+    )
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        ("yellow_tripdata_2024-01.parquet", 3, 3),
+        ("yellow_tripdata_2024-02.parquet", 0, 2),
+    ]
+    assert dict(got.dtypes)["airport_fee"] == "double"
+
+
+def test_missing_required_column_fails(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    pq.write_table(_trip_table(2).drop_columns(["VendorID"]), tmp_path / "yellow_tripdata_2024-01.parquet")
+    with pytest.raises(Exception):
+        audit_folder(spark, str(tmp_path)).per_file.collect()
+
+
+def test_one_shared_schema_has_no_drift(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    for m in ("01", "02", "03"):
+        pq.write_table(_trip_table(2), tmp_path / f"yellow_tripdata_2024-{m}.parquet")
+    footers = read_footers(list_monthly_files(spark, str(tmp_path)))
+    assert schema_audit.drift_report(footers).count() == 0
