@@ -7,7 +7,7 @@ import pytest
 from flagwise.plans import audit_jobs as jobs
 from flagwise.plans import audit_sql as sql
 
-from conftest import assert_same, duck_for, tables_dir
+from support import assert_same, duck_for, tables_dir
 
 CASES = [
     (jobs.trip_quality_audit, sql.PER_FILE_SUMMARY),

@@ -7,7 +7,7 @@ import pytest
 from flagwise.plans import diagnostic_jobs as jobs
 from flagwise.plans import diagnostic_sql as sql
 
-from conftest import assert_same, duck_for, tables_dir
+from support import assert_same, duck_for, tables_dir
 
 CASES = [
     (jobs.null_pattern_vendor_diagnostic, sql.NULL_PATTERN_VENDOR_DIAGNOSTIC),

@@ -20,7 +20,7 @@ from flagwise.sources.folder import (
 from flagwise.sources.landing import monthly_rows
 from flagwise.sources import tables
 
-from conftest import canon, tables_dir
+from support import canon, tables_dir
 from landing_fixture import build_landing_folder
 
 

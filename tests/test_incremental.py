@@ -11,7 +11,7 @@ from flagwise.plans.incremental import AuditStore, per_file_table, run_increment
 from flagwise.sources import tables
 from flagwise.sources.landing import monthly_file_list
 
-from conftest import canon, tables_dir
+from support import canon, tables_dir
 
 
 def test_incremental_runs_match_full_audit(spark):

@@ -8,7 +8,7 @@ import re
 
 from flagwise.plans import audit_jobs, diagnostic_jobs, schema_jobs
 
-from conftest import tables_dir
+from support import tables_dir
 
 
 def plan(df) -> str:

@@ -7,7 +7,7 @@ import pytest
 from flagwise.plans import schema_jobs as jobs
 from flagwise.plans import schema_sql as sql
 
-from conftest import assert_same, duck_for, tables_dir
+from support import assert_same, duck_for, tables_dir
 
 CASES = [
     (jobs.schema_catalog, sql.SCHEMA_CATALOG),

@@ -20,7 +20,7 @@ from flagwise.streaming.trip_stream import (
 from flagwise.streaming import jobs
 from flagwise.sources import tables
 
-from conftest import canon, tables_dir
+from support import canon, tables_dir
 
 
 def _landing_files(spark, d: str) -> list[str]:
