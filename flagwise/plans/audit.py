@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flagwise.functions.rules import REPORT_FLAGS, TRIP_RULES, TripRules
 from flagwise.operators import reports
@@ -101,7 +102,9 @@ def run_audit(
         files = monthly_file_list(deliveries)
     if flagged_dir is not None:
         sinks.write_flagged(flagged_export_rows(trips, rules), flagged_dir)
-        counted = spark.read.parquet(flagged_dir).select("source_file", "year", *REPORT_FLAGS)
+        written = spark.read.parquet(flagged_dir).select("source_file", "year", *REPORT_FLAGS)
+        # Count only this run's files, even if the folder holds partitions of others.
+        counted = written.join(files.select(F.col("file").alias("source_file")), "source_file", "left_semi")
     else:
         counted = flagged_trips(trips, rules)
     per_file = materialize(reports.per_file_summary(counted, files), "per-file-summary")

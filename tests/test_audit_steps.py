@@ -88,3 +88,20 @@ def test_folder_reader_scans_once_per_schema(spark):
     with contextlib.redirect_stdout(buf):
         ingest_monthly_folder(spark, folder).explain()
     assert len(re.findall(r"FileScan parquet", buf.getvalue())) == schemas
+
+
+def test_audit_with_flagged_output_counts_only_its_files(spark):
+    d = tables_dir("sf0.001")
+    flagged = tempfile.mkdtemp(prefix="flagged-") + "/out"
+    trips = tables.trip_records(spark, d)
+    deliveries = tables.file_deliveries(spark, d)
+    first = run_audit(spark, trips, deliveries, flagged_dir=flagged)
+    assert sorted(tuple(r) for r in first.per_file.collect()) == sorted(
+        tuple(r) for r in audit_jobs.trip_quality_audit(spark, d).collect()
+    )
+    # A second audit of one file into the same folder leaves the other partitions alone.
+    one = deliveries.filter(F.col("file_path") == "yellow_tripdata_2021-03.parquet")
+    second = run_audit(spark, trips.filter(F.col("source_file") == "yellow_tripdata_2021-03.parquet"), one,
+                       flagged_dir=flagged)
+    assert [r.file for r in second.per_file.collect()] == ["yellow_tripdata_2021-03.parquet"]
+    assert spark.read.parquet(flagged).count() == audit_jobs.file_lineage(spark, d).count()
