@@ -20,6 +20,7 @@ from support import tables_dir
 
 
 def _deliveries(spark, paths):
+    # A landing log made up for the test: one delivery per path.
     rows = [(i, p, "x", 1, dt.datetime(2024, 1, 1), "0" * 64) for i, p in enumerate(paths)]
     return spark.createDataFrame(
         rows, "delivery_id bigint, file_path string, storage_uri string, size_bytes bigint, "

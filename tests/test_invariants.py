@@ -28,6 +28,7 @@ SCHEMA = T.StructType(
     ]
 )
 
+# Trip rows made up by the generator, with odd values in every field.
 files = st.sampled_from(
     ["yellow_tripdata_2021-11.parquet", "yellow_tripdata_2024-11.parquet", "yellow_tripdata_2026-11.parquet"]
 )

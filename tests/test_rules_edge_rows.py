@@ -33,6 +33,7 @@ def ts(s: str) -> dt.datetime:
     return dt.datetime.fromisoformat(s)
 
 
+# A clean trip made up for the test; each case changes a few fields of it.
 CLEAN = dict(
     year=2024,
     tpep_pickup_datetime=ts("2024-11-10 10:00"),
