@@ -11,6 +11,13 @@ content instead of adding to it.
 
 Every query needs its own checkpoint folder on shared storage; restarting
 with the same folder resumes from the last committed batch.
+
+A file stream reads every file with one schema, so it watches harmonised
+files (such as the stacked trip table). Raw monthly files whose column
+types drift cannot share one schema: Spark's Parquet reader widens int32 to
+int64 but refuses int64 where double is asked. Those go through
+``sources.folder.ingest_monthly_folder``, which scans each schema group on
+its own.
 """
 
 from __future__ import annotations
