@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagwise.operators import landing_checks, schema_audit
 from flagwise.sources import tables
-from flagwise.sources.landing import landing_inventory, monthly_file_list, require_rows
+from flagwise.session import materialize
+from flagwise.sources.landing import is_monthly_path, landing_inventory, require_rows
 
 
 def _footers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,8 +32,11 @@ def schema_column_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per monthly file: missing, extra and retyped columns. Fails when no monthly file exists."""
-    require_rows(monthly_file_list(tables.file_deliveries(spark, tables_dir)), "landing log lists no monthly file")
-    return schema_audit.drift_report(_footers(spark, tables_dir))
+    deliveries = tables.file_deliveries(spark, tables_dir)
+    require_rows(deliveries.filter(is_monthly_path("file_path")), "landing log lists no monthly file")
+    # The report reads the footer rows in six branches; derive them once.
+    footers = materialize(_footers(spark, tables_dir), "monthly-footers")
+    return schema_audit.drift_report(footers)
 
 
 def schema_type_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
