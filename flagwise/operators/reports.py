@@ -31,19 +31,23 @@ def count_flags_by(flagged: DataFrame, keys: list[str | Column], flags: tuple[st
 def per_file_summary(flagged: DataFrame, file_list: DataFrame | None = None) -> DataFrame:
     """Rows and each flag count per monthly file.
 
-    ``file_list`` (``file``, ``year``) adds files that arrived with zero rows;
-    they get a row of zeros. Both sides hold one row per file, so the outer
-    join is between two small tables.
+    ``file_list`` (``file``, ``year``) adds files that arrived with zero rows:
+    each listed file enters the same aggregation as one row of weight zero
+    with every flag false. So there is no join and one shuffle, and a file
+    listed twice still counts nothing extra.
     """
-    counts = count_flags_by(flagged, [F.col("source_file").alias("file"), "year"])
+    rows = flagged.select(
+        F.col("source_file").alias("file"), F.col("year").cast("int").alias("year"), F.lit(1).alias("w"), *REPORT_FLAGS
+    )
     if file_list is not None:
-        listed = file_list.select("file", F.col("year").alias("listed_year"))
-        counts = listed.join(counts, "file", "full").select(
-            "file",
-            F.coalesce(F.col("year"), F.col("listed_year")).alias("year"),
-            *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("rows",) + REPORT_FLAGS],
+        listed = file_list.select(
+            "file", F.col("year").cast("int").alias("year"), F.lit(0).alias("w"), *[F.lit(False).alias(f) for f in REPORT_FLAGS]
         )
-    return counts.select("file", F.col("year").cast("int").alias("year"), "rows", *REPORT_FLAGS)
+        rows = rows.unionByName(listed)
+    counts = rows.groupBy("file", "year").agg(
+        F.sum("w").cast("bigint").alias("rows"), *[F.count_if(F.col(f)).alias(f) for f in REPORT_FLAGS]
+    )
+    return counts.select("file", "year", "rows", *REPORT_FLAGS)
 
 
 def dataset_totals(flagged: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def run_audit(
     if files is None:
         # The landing log is tiny: check it before any row is read.
         require_rows(deliveries.filter(is_monthly_path("file_path")), "landing log lists no monthly trip file")
-        files = monthly_file_list(deliveries)
+        # Repeats are harmless: the per-file summary gives listed files zero weight.
+        files = monthly_file_list(deliveries, distinct=False)
     if flagged_dir is not None:
         sinks.write_flagged(flagged_export_rows(trips, rules), flagged_dir)
         written = spark.read.parquet(flagged_dir).select("source_file", "year", *REPORT_FLAGS)

@@ -61,7 +61,7 @@ def _flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = monthly_file_list(tables.file_deliveries(spark, tables_dir))
+    files = monthly_file_list(tables.file_deliveries(spark, tables_dir), distinct=False)
     return reports.per_file_summary(_flagged(spark, tables_dir), files)
 
 

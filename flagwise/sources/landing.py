@@ -88,17 +88,16 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def monthly_file_list(deliveries: DataFrame) -> DataFrame:
-    """Distinct monthly files of the landing log with their name year and month.
+def monthly_file_list(deliveries: DataFrame, distinct: bool = True) -> DataFrame:
+    """Monthly files of the landing log with their name year and month.
 
     Files that arrived with zero rows are on this list, which is why reports
-    start from it rather than from the trip rows.
+    start from it rather than from the trip rows. A redelivered file appears
+    once, unless ``distinct`` is off for a caller that tolerates repeats.
     """
-    files = (
-        deliveries.filter(is_monthly_path("file_path"))
-        .select(F.col("file_path").alias("file"))
-        .distinct()
-    )
+    files = deliveries.filter(is_monthly_path("file_path")).select(F.col("file_path").alias("file"))
+    if distinct:
+        files = files.distinct()
     return files.withColumns({"year": file_year("file"), "month": file_month("file")})
 
 
