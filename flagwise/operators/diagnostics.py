@@ -41,12 +41,13 @@ def null_pattern_by_year_vendor(trips: DataFrame, rules: TripRules = TRIP_RULES)
 def vendors_by_year(trips: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
     """Distinct provider codes per file year, ascending, joined by ',' with 'null' first.
 
-    Distinct (year, code) pairs are formed first, so each year's list holds
-    at most the number of distinct codes, however many rows a year has.
+    One aggregation: each task keeps a set of the codes it saw per year, so
+    the shuffle carries at most the number of distinct codes per task and
+    year, however many rows a year has.
     """
-    pairs = trips.select("year", F.col(rules.vendor).cast("bigint").alias("v")).distinct()
-    per_year = pairs.groupBy("year").agg(
-        F.sort_array(F.collect_list("v")).alias("codes"), F.max(F.col("v").isNull()).alias("has_null")
+    v = F.col(rules.vendor).cast("bigint")
+    per_year = trips.groupBy("year").agg(
+        F.sort_array(F.collect_set(v)).alias("codes"), F.max(v.isNull()).alias("has_null")
     )
     listed = F.array_join(F.transform("codes", lambda x: x.cast("string")), ",")
     vendors = (

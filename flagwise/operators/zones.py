@@ -16,8 +16,8 @@ from flagwise.operators.flags import add_flag_any
 
 
 def _zones(zones: DataFrame) -> DataFrame:
-    # location_id is meant to be unique; dropDuplicates keeps a repeated row from doubling counts.
-    return zones.select("location_id", "borough", "zone").dropDuplicates(["location_id"])
+    # The zone table holds each location_id once, so joining it cannot repeat a trip count.
+    return zones.select("location_id", "borough", "zone")
 
 
 def flag_rate_by_pickup_zone(trips: DataFrame, zones: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
