@@ -96,7 +96,8 @@ def run_audit(
     the year column) on a monthly name without a YYYY-MM ending. Reports are
     written only after every file is counted.
     """
-    if files is None:
+    checked = files is None
+    if checked:
         # The landing log is tiny: check it before any row is read.
         require_rows(deliveries.filter(is_monthly_path("file_path")), "landing log lists no monthly trip file")
         # Repeats are harmless: the per-file summary gives listed files zero weight.
@@ -109,7 +110,7 @@ def run_audit(
     else:
         counted = flagged_trips(trips, rules)
     per_file = materialize(reports.per_file_summary(counted, files), "per-file-summary")
-    if per_file.isEmpty():
+    if not checked and per_file.isEmpty():
         raise NoMonthlyFilesError("no monthly trip file to audit")
     out = reports_from_per_file(per_file)
     if reports_dir is not None:
