@@ -4,8 +4,9 @@ Plan shape (one pass over the rows per output):
 
     scan trip_records (monthly-name filter pushed to Parquet, only rule columns read)
       -> year/month from the file name -> 13 flags (one codegen stage)
+      -> union with the landing file list as zero-weight rows (empty files count too)
       -> partial aggregate per file -> shuffle of one row per file and task
-      -> final aggregate -> outer join with the landing file list (both tiny)
+      -> final aggregate
 
 All reports derive from the per-file summary, so no report rescans the rows. When
 flagged output is requested, rows are written first and the per-file summary
