@@ -106,3 +106,17 @@ def test_audit_with_flagged_output_counts_only_its_files(spark):
                        flagged_dir=flagged)
     assert [r.file for r in second.per_file.collect()] == ["yellow_tripdata_2021-03.parquet"]
     assert spark.read.parquet(flagged).count() == audit_jobs.file_lineage(spark, d).count()
+
+
+def test_missing_months_across_a_year_boundary(spark):
+    from flagwise.operators.landing_checks import missing_months
+
+    paths = [
+        "yellow_tripdata_2023-11.parquet",
+        "yellow_tripdata_2024-02.parquet",
+        "yellow_tripdata_2024-02.parquet",  # a redelivery
+        "green_tripdata_2023-12.parquet",  # another prefix does not fill the gap
+        "archive/yellow_tripdata_2024-01.parquet",  # nor does a subfolder
+    ]
+    got = sorted(tuple(r) for r in missing_months(_deliveries(spark, paths)).collect())
+    assert got == [(2023, 12), (2024, 1)]
