@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagwise.llm import exact_dedup, packing, token_records, word_bpe
+from flagwise.llm import exact_dedup, near_dedup, packing, token_records, word_bpe
 from flagwise.session import fresh_dir
 
 
@@ -40,3 +40,8 @@ def word_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are exact copies of an earlier one, up to white space."""
     return exact_dedup.exact_duplicates(_documents(spark, tables_dir))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, at a similarity of 0.85."""
+    return near_dedup.near_duplicates(_documents(spark, tables_dir), percent=85)
