@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagwise.llm import exact_dedup, near_dedup, packing, token_records, word_bpe
+from flagwise.llm import exact_dedup, near_dedup, packing, passage_dedup, token_records, word_bpe
 from flagwise.session import fresh_dir
 
 
@@ -45,3 +45,9 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, at a similarity of 0.85."""
     return near_dedup.near_duplicates(_documents(spark, tables_dir), percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes or more that an earlier document has."""
+    cleaned = passage_dedup.remove_repeated_passages(_documents(spark, tables_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
