@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagwise.llm import exact_dedup, near_dedup, packing, passage_dedup, token_records, word_bpe
+from flagwise.llm import (
+    exact_dedup,
+    license_scan,
+    line_dedup,
+    near_dedup,
+    packing,
+    passage_dedup,
+    quality_rules,
+    token_records,
+    word_bpe,
+)
 from flagwise.session import fresh_dir
 
 
@@ -51,3 +61,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 bytes or more that an earlier document has."""
     cleaned = passage_dedup.remove_repeated_passages(_documents(spark, tables_dir))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_line_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the multi-line chunks that an earlier document or place already has."""
+    return line_dedup.remove_repeated_chunks(_documents(spark, tables_dir))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return license_scan.scan_licenses(_documents(spark, tables_dir))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it is fit for training."""
+    return quality_rules.quality_verdicts(_documents(spark, tables_dir)).drop("clean_text")

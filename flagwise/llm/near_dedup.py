@@ -6,8 +6,9 @@ hash functions, and a text is done as soon as every place holds a value below th
 
 Texts that share a band of their signatures are candidates. Within such a bucket not every pair is compared:
 all members meet a few pivots, links merge components, and only members of different components meet again,
-with other pivots. A bucket of thousands of near copies is settled by its first pivot. Buckets that hold
-unlike texts go on, with twice the pivots each time, until every pair was compared or is in one component.
+with other pivots. A bucket of thousands of near copies is settled by its first pivot. Texts that share a band
+but not a component go on in finer buckets: similar sets must share one of their rarest shingles, which unlike
+texts around one common passage do not. Pivots multiply there until every pair was compared or is in one component.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from flagwise.llm.components import connected_components
 from flagwise.llm.shingles import BASE, mixed, powers, shingle_hashes, text_slices
 from flagwise.session import materialize
 
-BANDS, ROWS = 20, 5
+# A pair at the threshold of 0.85 shares no band once in a million times; one at 0.3 shares one in 130.
+BANDS, ROWS = 36, 7
 
 
 def superminhash(hashes: np.ndarray, begin: np.ndarray, places: int = BANDS * ROWS) -> np.ndarray:
@@ -89,6 +91,24 @@ def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), shingles], names=["id", "shingles"])
 
 
+def rare_shingle_buckets(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The texts of ``live`` again, in one bucket for each of their rarest shingles.
+
+    Sets with a similarity of ``percent`` differ in so few shingles that they share at least one of the rarest
+    ``(100 - percent) % + 1`` of each, in any order that all sets follow; so no pair is lost.
+    """
+    texts = live.select("id", "n", "component").distinct()
+    shingles = texts.join(sets, "id").select("id", "n", "component", F.explode("shingles").alias("bucket"))
+    counts = shingles.groupBy("bucket").agg(F.count("*").alias("texts"))
+    rarest = F.slice(
+        F.sort_array(F.collect_list(F.struct("texts", "bucket"))), 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1
+    )
+    ranked = shingles.join(counts, "bucket").groupBy("id", "n", "component").agg(rarest.alias("rarest"))
+    return ranked.select(F.explode("rarest").alias("r"), "id", "n", "component").where("r.texts > 1").select(
+        "r.bucket", "id", "n", "component"
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -112,7 +132,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     sets = rows.join(wanted, "id", "left_semi").mapInArrow(shingle_sets, "id long, shingles array<long>")
     sets = materialize(sets.dropDuplicates(["id"]), "sets")
 
-    links, pivots = None, 1
+    links, pivots, by_band = None, 1, True
     while not live.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(pivots)), F.lit(pivots))
         chosen = (
@@ -133,13 +153,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         common = F.size(F.array_intersect("sa", "sb"))
         found = both.where(common * 100 >= (F.size("sa") + F.size("sb") - common) * percent).select("a", "b")
         found = materialize(found, "links")
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links)
         rest = met.where(~F.exists("pivots", lambda p: p["id"] == F.col("id"))).drop("component", "pivots")
         rest = rest.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         unlike = rest.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
         live = materialize(rest.join(unlike, "bucket", "left_semi").select("bucket", "id", "n", "component"), "buckets")
-        pivots *= 2
+        if by_band and not live.isEmpty():
+            by_band, live = False, materialize(rare_shingle_buckets(live, sets, percent), "buckets")
+        else:
+            pivots *= 8
 
     if links is None:
         classes = classes.withColumn("component", F.col("id"))
