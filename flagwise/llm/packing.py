@@ -100,7 +100,7 @@ def linear_groups(counts: dict[int, int], n_groups: int) -> tuple[list[int], lis
 class PackingPlan:
     """Where the pieces of each length go: runs of equal sequences, and the places in them."""
 
-    def __init__(self, counts: dict[int, int], max_tokens: int, n_groups: int = 256, small_share: float = 0.125):
+    def __init__(self, counts: dict[int, int], max_tokens: int, n_groups: int = 2048, small_share: float = 0.125):
         self.capacity, self.sequences = max_tokens, 0
         self.places: list[tuple[int, int, int, int, int]] = []  # length, first rank, first sequence, pieces in each, offset
         self._rank: Counter = Counter()
