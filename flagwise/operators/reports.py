@@ -108,12 +108,19 @@ def clean_vs_flagged(totals: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*entries)))
 
 
-def run_summary(per_file: DataFrame) -> DataFrame:
-    """One-row overview of a run: files, year span, total, flagged and clean rows with shares."""
+def run_summary(per_file: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """One-row overview of a run: files, year span, total, flagged and clean rows with shares.
+
+    With a file list (``file``), only its files count for the number of files and the year span.
+    """
+    own_year = F.col("year")
+    if listed is not None:
+        per_file = per_file.join(listed.select("file", F.lit(True).alias("listed")), "file", "left")
+        own_year = F.when(F.col("listed"), own_year)
     agg = per_file.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.min("year").cast("int").alias("first_year"),
-        F.max("year").cast("int").alias("last_year"),
+        F.count(own_year).alias("files"),
+        F.min(own_year).cast("int").alias("first_year"),
+        F.max(own_year).cast("int").alias("last_year"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum("flag_any"), F.lit(0)).cast("bigint").alias("flagged_rows"),
     )

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from flagwise.functions.rules import REPORT_FLAGS, TRIP_RULES, TripRules
 from flagwise.operators import reports
@@ -80,6 +81,36 @@ def reports_from_per_file(per_file: DataFrame) -> AuditReports:
     )
 
 
+def replace_flagged_files(
+    spark: SparkSession, trips: DataFrame, names: list[str], path: str, rules: TripRules = TRIP_RULES
+) -> DataFrame | None:
+    """Write the flagged rows of exactly the files ``names`` and return them as stored, or None if nothing ever was.
+
+    The names are literals, so the scans of the trips and of the stored rows are both pruned to these files.
+    """
+    mine = F.col("source_file").isin(names)
+    rows = trips.filter(mine)
+    sinks.write_flagged(flagged_export_rows(rows, rules), path)
+    written = read_or_none(spark, path)
+    if written is None:
+        return None
+    filled = {r["source_file"] for r in rows.select("source_file").distinct().collect()}
+    if emptied := [n for n in names if n not in filled]:
+        sinks.empty_partitions(path, written, emptied)
+        written = spark.read.parquet(path)
+    return written.filter(mine).select("source_file", "year", *REPORT_FLAGS)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def run_audit(
     spark: SparkSession,
     trips: DataFrame,
@@ -104,10 +135,10 @@ def run_audit(
         # Repeats are harmless: the per-file summary gives listed files zero weight.
         files = monthly_file_list(deliveries, distinct=False)
     if flagged_dir is not None:
-        sinks.write_flagged(flagged_export_rows(trips, rules), flagged_dir)
-        written = spark.read.parquet(flagged_dir).select("source_file", "year", *REPORT_FLAGS)
-        # Count only this run's files, even if the folder holds partitions of others.
-        counted = written.join(files.select(F.col("file").alias("source_file")), "source_file", "left_semi")
+        names = [r["file"] for r in files.select("file").distinct().collect()]
+        counted = replace_flagged_files(spark, trips, names, flagged_dir, rules)
+        if counted is None:
+            counted = flagged_trips(trips, rules)
     else:
         counted = flagged_trips(trips, rules)
     per_file = materialize(reports.per_file_summary(counted, files), "per-file-summary")

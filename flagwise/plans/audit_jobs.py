@@ -8,6 +8,8 @@ what it wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from flagwise.operators import flags as flag_rules
 from flagwise.operators import reports
 from flagwise.operators.evidence import EVIDENCE_PREFIX, keep_invalid_evidence, narrow_code_types
 from flagwise.plans.audit import flagged_export_rows, flagged_trips, run_audit
-from flagwise.session import fresh_dir
-from flagwise.sources.sinks import write_flagged
+from flagwise.session import fresh_dir, work_root
+from flagwise.sources.sinks import PARTITION_COLUMNS, write_flagged
 from flagwise.sources import tables
 from flagwise.sources.landing import (
     monthly_file_list,
@@ -89,8 +91,9 @@ def dataset_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def per_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows, flagged rows and flagged share per file year, zero-row years included."""
-    return reports.per_year_summary(_per_file(spark, tables_dir))
+    """Rows, flagged rows and flagged share per file year of the landing log, zero-row years included."""
+    listed = monthly_file_list(tables.file_deliveries(spark, tables_dir)).select("year").distinct()
+    return reports.per_year_summary(_per_file(spark, tables_dir).join(listed, "year", "left_semi"))
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,8 +107,9 @@ def clean_vs_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row overview: files, year span, total, flagged and clean rows with shares."""
-    return reports.run_summary(_per_file(spark, tables_dir))
+    """One-row overview: files and year span of the landing log, total, flagged and clean rows with shares."""
+    listed = monthly_file_list(tables.file_deliveries(spark, tables_dir))
+    return reports.run_summary(_per_file(spark, tables_dir), listed)
 
 
 def worst_files_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,8 +130,9 @@ def flagged_trip_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     trips = tables.trip_records(spark, tables_dir)
     rows = flagged_export_rows(trips)
-    out = fresh_dir(spark, "flagged")
-    write_flagged(rows, out)
+    # The same tables always go to the same folder, so a rerun replaces what it wrote before.
+    out = f"{work_root(spark)}/flagged-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
+    write_flagged(rows, out, PARTITION_COLUMNS)
     return spark.read.parquet(out).select(*rows.columns)
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagwise.operators import diagnostics, profiles, sketches, trends, zones
 from flagwise.plans.audit_jobs import TRIP_COLUMNS, monthly_trips
+from flagwise.session import fresh_dir
 from flagwise.sources import tables
 from flagwise.sources.landing import monthly_rows
+from flagwise.sources.sinks import write_reports
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,8 +22,19 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_pattern_vendor_diagnostic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Joint missingness per file year and provider code, with the share within each."""
-    return diagnostics.null_pattern_by_year_vendor(_trips(spark, tables_dir))
+    """Joint missingness per file year and provider code, with the share within each.
+
+    The providers of each year and their shares of all such rows come from the same scan, and are
+    written as CSV reports beside it in a fresh folder under the session's work root.
+    """
+    found = diagnostics.null_pattern_diagnostic(_trips(spark, tables_dir))
+    tables_found = {
+        "null_pattern_by_year_vendor": (found.by_year_vendor, ("year", "VendorID")),
+        "vendors_by_year": (found.vendors_by_year, ("year",)),
+        "null_pattern_vendor_share": (found.vendor_share, ("VendorID",)),
+    }
+    write_reports(tables_found, fresh_dir(spark, "null-pattern-diagnostic"))
+    return found.by_year_vendor
 
 
 def vendors_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 An audit store is a folder with four datasets:
 
-* ``flagged/``   flagged rows, partitioned by file year and month. One monthly
-                 file fills exactly one partition, so dynamic partition
-                 overwrite replaces a file's rows without touching others.
+* ``flagged/``   flagged rows, partitioned by file year, month and name, so
+                 that a file's rows are replaced without touching others.
 * ``per_file/``  the per-file summary, partitioned by ``file``; rewriting a
                  file's partition is an upsert by file.
 * ``runs/``      the run log: one row per run, delivery and status.
@@ -32,15 +31,14 @@ from pyspark.sql.types import (
     StructType,
     TimestampNTZType,
 )
-from pyspark.sql.utils import AnalysisException
 
 from flagwise.functions.rules import REPORT_FLAGS, TRIP_RULES, TripRules
 from flagwise.operators import reports
 from flagwise.operators.landing_checks import deliveries_to_audit
-from flagwise.plans.audit import AuditReports, flagged_export_rows, flagged_trips, reports_from_per_file
+from flagwise.plans.audit import AuditReports, flagged_trips, read_or_none, replace_flagged_files, reports_from_per_file
 from flagwise.session import materialize
 from flagwise.sources import sinks
-from flagwise.sources.landing import file_month, file_year
+from flagwise.sources.landing import file_year
 
 RUN_LOG_SCHEMA = StructType(
     [
@@ -74,16 +72,9 @@ class AuditStore:
         return f"{self.root}/reports"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def run_log(spark: SparkSession, store: AuditStore, history: DataFrame | None = None) -> DataFrame:
     """The store's run log, plus an earlier log (such as a runs table) when given."""
-    logs = [df for df in (history, _read_or_none(spark, store.runs)) if df is not None]
+    logs = [df for df in (history, read_or_none(spark, store.runs)) if df is not None]
     if not logs:
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
     out = logs[0].select(*RUN_LOG_SCHEMA.fieldNames())
@@ -124,30 +115,26 @@ def run_incremental_audit(
     started = dt.datetime.now().replace(microsecond=0)
     # Freeze the decision: the run log is appended to below, which would change it.
     pending = materialize(deliveries_to_audit(deliveries, run_log(spark, store, history)), "pending-deliveries")
-    files = pending.select(
-        F.col("file_path").alias("file"), file_year("file_path").alias("year"), file_month("file_path").alias("month")
-    )
+    files = pending.select(F.col("file_path").alias("file"), file_year("file_path").alias("year"))
     _log(pending, run_id, "started", started, None).write.mode("append").parquet(store.runs)
 
-    rows = trips.join(files.select(F.col("file").alias("source_file")), "source_file", "left_semi")
-    sinks.write_flagged(flagged_export_rows(rows, rules), store.flagged)
-
-    written = _read_or_none(spark, store.flagged)
-    if written is None:
-        # Nothing was ever written: the pending files have no rows.
-        counted = flagged_trips(rows, rules).select("source_file", "year", *REPORT_FLAGS)
-    else:
-        # The semi join on (year, month) prunes the scan to this run's partitions.
-        counted = written.join(files.select("year", "month"), ["year", "month"], "left_semi").select(
-            "source_file", "year", *REPORT_FLAGS
+    try:
+        # A run's files are few; as literals their names prune both scans.
+        names = [r["file"] for r in files.select("file").distinct().collect()]
+        counted = replace_flagged_files(spark, trips, names, store.flagged, rules)
+        if counted is None:
+            # Nothing was ever written: the pending files have no rows.
+            counted = flagged_trips(trips.filter(F.col("source_file").isin(names)), rules)
+        summary = reports.per_file_summary(counted, files.select("file", "year"))
+        (
+            summary.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file")
+            .parquet(store.per_file)
         )
-    summary = reports.per_file_summary(counted, files.select("file", "year"))
-    (
-        summary.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file")
-        .parquet(store.per_file)
-    )
+    except Exception:
+        _log(pending, run_id, "failed", started, dt.datetime.now().replace(microsecond=0)).write.mode("append").parquet(store.runs)
+        raise
     finished = dt.datetime.now().replace(microsecond=0)
     _log(pending, run_id, "succeeded", started, finished).write.mode("append").parquet(store.runs)
 

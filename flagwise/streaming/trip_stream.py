@@ -56,9 +56,14 @@ def trip_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, source):
-        return reader.parquet(source)
-    folder, _, name = source.rstrip("/").rpartition("/")
-    return reader.option("pathGlobFilter", name).parquet(folder or ".")
+        stream = reader.parquet(source)
+    else:
+        folder, _, name = source.rstrip("/").rpartition("/")
+        stream = reader.option("pathGlobFilter", name).parquet(folder or ".")
+    if "source_file" in stream.columns:
+        return stream
+    # Raw monthly files don't say where a row came from.
+    return stream.withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def _overwrite_table(path: str):
