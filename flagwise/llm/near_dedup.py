@@ -95,7 +95,8 @@ def rare_shingle_buckets(live: DataFrame, sets: DataFrame, percent: int) -> Data
     """The texts of ``live`` again, in one bucket for each of their rarest shingles.
 
     Sets with a similarity of ``percent`` differ in so few shingles that they share at least one of the rarest
-    ``(100 - percent) % + 1`` of each, in any order that all sets follow; so no pair is lost.
+    ``(100 - percent) % + 1`` of each, in any order that all sets follow; so no pair is lost. ``at`` is the place in
+    that order: at the first shingle that two sets share, it bounds how many they can have in common.
     """
     texts = live.select("id", "n", "component").distinct()
     shingles = texts.join(sets, "id").select("id", "n", "component", F.explode("shingles").alias("bucket"))
@@ -104,9 +105,8 @@ def rare_shingle_buckets(live: DataFrame, sets: DataFrame, percent: int) -> Data
         F.sort_array(F.collect_list(F.struct("texts", "bucket"))), 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1
     )
     ranked = shingles.join(counts, "bucket").groupBy("id", "n", "component").agg(rarest.alias("rarest"))
-    return ranked.select(F.explode("rarest").alias("r"), "id", "n", "component").where("r.texts > 1").select(
-        "r.bucket", "id", "n", "component"
-    )
+    placed = ranked.select(F.posexplode("rarest").alias("at", "r"), "id", "n", "component").where("r.texts > 1")
+    return placed.select("r.bucket", "id", "n", "at", "component")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,7 +127,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     )
     members = classes.select(F.explode("bands").alias("bucket"), "id", "n")
     shared = members.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    live = materialize(members.join(shared, "bucket", "left_semi").withColumn("component", F.col("id")), "buckets")
+    live = materialize(members.join(shared, "bucket", "left_semi").withColumns({"component": F.col("id"), "at": F.lit(0)}), "buckets")
     wanted = live.select("id").distinct()
     sets = rows.join(wanted, "id", "left_semi").mapInArrow(shingle_sets, "id long, shingles array<long>")
     sets = materialize(sets.dropDuplicates(["id"]), "sets")
@@ -137,14 +137,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         slot = F.pmod(F.xxhash64("id", F.lit(pivots)), F.lit(pivots))
         chosen = (
             live.groupBy("bucket", slot.alias("slot"))
-            .agg(F.min(F.struct("id", "n", "component")).alias("pivot"))
+            .agg(F.min(F.struct("id", "n", "at", "component")).alias("pivot"))
             .groupBy("bucket")
             .agg(F.collect_list("pivot").alias("pivots"))
         )
         met = materialize(live.join(chosen, "bucket"), "met")
-        # Sets of too different sizes cannot be similar enough.
+        # What follows the first shared shingle in both sets must suffice for the similarity.
         fits = lambda p: (p["component"] != F.col("component")) & (
-            F.least(p["n"], F.col("n")) * 100 >= F.greatest(p["n"], F.col("n")) * percent
+            F.least(p["n"] - p["at"], F.col("n") - F.col("at")) * (100 + percent) >= (p["n"] + F.col("n")) * percent
         )
         pairs = met.select("id", F.explode(F.filter("pivots", fits)).alias("p")).select(
             F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")
@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         rest = met.where(~F.exists("pivots", lambda p: p["id"] == F.col("id"))).drop("component", "pivots")
         rest = rest.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         unlike = rest.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        live = materialize(rest.join(unlike, "bucket", "left_semi").select("bucket", "id", "n", "component"), "buckets")
+        live = materialize(rest.join(unlike, "bucket", "left_semi").select("bucket", "id", "n", "at", "component"), "buckets")
         if by_band and not live.isEmpty():
             by_band, live = False, materialize(rare_shingle_buckets(live, sets, percent), "buckets")
         else:
