@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 
+from flagwise.operators import diagnostics
 from flagwise.plans import audit_jobs, diagnostic_jobs, schema_jobs
 
 from support import tables_dir
@@ -38,7 +39,9 @@ def test_flags_run_in_the_jvm(spark):
 
 
 def test_per_file_report_shuffles_only_partial_aggregates(spark):
-    text = plan(diagnostic_jobs.null_pattern_vendor_diagnostic(spark, tables_dir("sf0.001")))
+    # The job returns the table it wrote; this is the plan that fills it.
+    trips = audit_jobs.monthly_trips(spark, tables_dir("sf0.001"))
+    text = plan(diagnostics.null_pattern_by_year_vendor(trips))
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
     assert "partial_count" in text
 
