@@ -127,6 +127,8 @@ class ExtendibleIndex:
         ends = [*self.directory[1:], 1 << self.cell_bits]
         cells = [(c, b) for b, (start, end) in enumerate(zip(self.directory, ends, strict=True)) for c in range(start, end)]
         directory = self.entries.sparkSession.createDataFrame(cells, "cell long, bucket int")
+        if len(cells) <= 1_000_000:  # some 12 MB; a larger directory is joined as Spark sees fit
+            directory = F.broadcast(directory)
         entries = self.entries.select("key", "text_sha256", "text", "first_id", "copies", self._cell().alias("cell"))
         return (
             entries.join(directory, "cell")
