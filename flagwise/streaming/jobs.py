@@ -15,7 +15,8 @@ from flagwise.session import fresh_dir
 from flagwise.sources.tables import TRIP_RECORDS, table_path
 from flagwise.streaming.trip_stream import (
     StreamPaths,
-    read_result,
+    read_counts,
+    read_flagged,
     start_file_counts,
     start_flagged_sink,
     start_null_pattern_counts,
@@ -38,18 +39,18 @@ def streaming_trip_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     for q in queries:
         q.awaitTermination()
-    return read_result(spark, counts.output).select("file", "year", "rows", *REPORT_FLAGS)
+    return read_counts(spark, counts.output).select("file", "year", "rows", *REPORT_FLAGS)
 
 
 def streaming_flagged_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly rows with year, month and ``flag_any``, appended exactly once to a Parquet sink."""
     paths = _paths(spark, "stream-rows")
     start_flagged_sink(trip_stream(spark, table_path(tables_dir, TRIP_RECORDS)), paths).awaitTermination()
-    return read_result(spark, paths.output).select(*TRIP_COLUMNS, "year", "month", "flag_any")
+    return read_flagged(spark, paths.output).select(*TRIP_COLUMNS, "year", "month", "flag_any")
 
 
 def streaming_null_pattern_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joint-missingness counts per file year and provider kept by a streaming aggregation."""
     paths = _paths(spark, "stream-null-pattern")
     start_null_pattern_counts(trip_stream(spark, table_path(tables_dir, TRIP_RECORDS)), paths).awaitTermination()
-    return read_result(spark, paths.output)
+    return read_counts(spark, paths.output)

@@ -5,9 +5,9 @@ are stateless column expressions, so the flagged-row sink is a plain
 streaming projection into Spark's Parquet file sink, whose commit log makes
 every row land exactly once across restarts. Per-file and per-provider
 counts are streaming aggregations: their state lives in the checkpoint, and
-each micro-batch rewrites the small result table whole (complete output
-mode through ``foreachBatch``), so a replayed batch rewrites the same
-content instead of adding to it.
+each micro-batch writes the small result table whole (complete output mode
+through ``foreachBatch``) to a folder named for the batch. A replayed batch
+thus rewrites its own result, and ``read_counts`` always finds a complete one.
 
 Every query needs its own checkpoint folder on shared storage; restarting
 with the same folder resumes from the last committed batch.
@@ -36,10 +36,15 @@ from flagwise.sources.landing import monthly_rows, with_file_period
 from flagwise.sources.sinks import PARTITION_COLUMNS
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, as Spark itself would open them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+    p, fs = _hadoop_path(spark, path)
+    return fs.getFileStatus(p).isDirectory()
 
 
 def trip_stream(
@@ -66,9 +71,20 @@ def trip_stream(
     return stream.withColumn("source_file", F.col("_metadata.file_name"))
 
 
-def _overwrite_table(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _publish_table(path: str):
+    """Write each batch's whole result to a folder of its own, so that readers always find a complete one.
+
+    The newest two results of this run stay; what earlier runs left is not touched.
+    """
+    made: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{path}/batch-{batch_id:012d}"
+        batch.write.mode("overwrite").parquet(folder)
+        made.append(folder)
+        while len(made) > 2:
+            old, fs = _hadoop_path(batch.sparkSession, made.pop(0))
+            fs.delete(old, True)
 
     return write
 
@@ -97,7 +113,7 @@ def start_file_counts(
         *flag_counts()
     )
     w = _writer(counts.select("file", "year", "rows", *REPORT_FLAGS), paths.checkpoint, available_now)
-    return w.outputMode("complete").foreachBatch(_overwrite_table(paths.output)).start()
+    return w.outputMode("complete").foreachBatch(_publish_table(paths.output)).start()
 
 
 def start_flagged_sink(
@@ -118,9 +134,19 @@ def start_null_pattern_counts(
         F.col("year").cast("int").alias("year"), F.col(rules.vendor).cast("bigint").alias("VendorID")
     ).agg(F.count(F.lit(1)).alias("rows"), F.count_if(null_pattern(rules)).alias("null_pattern_rows"))
     w = _writer(counts, paths.checkpoint, available_now)
-    return w.outputMode("complete").foreachBatch(_overwrite_table(paths.output)).start()
+    return w.outputMode("complete").foreachBatch(_publish_table(paths.output)).start()
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result of a query that keeps counts. Fails if no batch has ended yet."""
+    pattern, fs = _hadoop_path(spark, f"{path}/batch-*/_SUCCESS")
+    # By time first: a stream that starts anew numbers its batches from 0 again.
+    complete = [(f.getModificationTime(), f.getPath().getParent().toString()) for f in fs.globStatus(pattern) or []]
+    if not complete:
+        raise FileNotFoundError(f"no complete result in {path}")
+    return spark.read.parquet(max(complete)[1])
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """Read a streaming query's output table (a file sink is read through its commit log)."""
+def read_flagged(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that a flagged-row sink has committed."""
     return spark.read.parquet(path)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from flagwise.plans import audit_jobs, diagnostic_jobs
 from flagwise.streaming.trip_stream import (
     StreamPaths,
-    read_result,
+    read_counts,
+    read_flagged,
     start_file_counts,
     start_flagged_sink,
     start_null_pattern_counts,
@@ -60,15 +61,15 @@ def test_restart_resumes_without_double_counting(spark):
     paths = _run_all(spark, landing, schema, root)  # nothing new: a no-op restart
 
     want = audit_jobs.trip_quality_audit(spark, d).filter("rows > 0")
-    assert canon(read_result(spark, paths["counts"].output).select(*want.columns).collect()) == canon(want.collect())
+    assert canon(read_counts(spark, paths["counts"].output).select(*want.columns).collect()) == canon(want.collect())
 
-    rows = read_result(spark, paths["rows"].output)
+    rows = read_flagged(spark, paths["rows"].output)
     batch = audit_jobs.flag_any(spark, d)
     assert rows.count() == batch.count()
     assert rows.select(*batch.columns).exceptAll(batch).count() == 0
 
     nulls = diagnostic_jobs.null_pattern_vendor_diagnostic(spark, d).drop("null_pct_within_vendor")
-    got = read_result(spark, paths["nulls"].output).select(*nulls.columns)
+    got = read_counts(spark, paths["nulls"].output).select(*nulls.columns)
     assert canon(got.collect()) == canon(nulls.collect())
 
 
