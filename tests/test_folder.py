@@ -54,6 +54,8 @@ def test_ingest_round_trips_the_trip_table(spark, landing):
     got = got.select(*[F.col(f.name).cast(f.dataType) for f in want.schema.fields])
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Nanosecond files were read as longs, but only there.
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
 
 
 def test_folder_audit_equals_table_audit(spark, landing):
