@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -31,6 +31,22 @@ NEVER = 1 << 60
 END = "\x00"  # ends a word inside the matcher; byte-level vocabularies never hold this character
 
 
+class Memory(dict):
+    """What ``learn`` makes of texts, learnt anew when there are ``most`` of them; long ones are not remembered."""
+
+    def __init__(self, learn: Callable, most: int):
+        super().__init__()
+        self._learn, self._most = learn, most
+
+    def __missing__(self, text: str):
+        if len(self) >= self._most:
+            self.clear()
+        value = self._learn(text)
+        if len(text) < 100:
+            self[text] = value
+        return value
+
+
 class WordBpe:
     """Encoder and decoder for one tokenizer file."""
 
@@ -49,22 +65,25 @@ class WordBpe:
             pair, whole = (vocab[left], vocab[right]), vocab[left + right]
             self._merge_rank[pair] = rank
             self._parts.setdefault(whole, (*pair, rank))
-        self._length, self._matcher = {}, ahocorasick.Automaton()
+        self._forms, self._matcher = {}, ahocorasick.Automaton()
         for token, i in vocab.items():
             if i in self._parts or len(token.removesuffix(suffix)) == 1:
                 form = token.removesuffix(suffix) + END if token.endswith(suffix) else token
-                self._length[i] = len(form)
+                self._forms[form] = i
                 self._matcher.add_word(form, i)
         self._matcher.make_automaton()
+        self._length = {i: len(form) for form, i in self._forms.items()}
+        #: For each token the longest other one that it begins with.
+        self._shorter = {i: self._longest_within(form[:-1]) for form, i in self._forms.items()}
         # Decoding: all token texts in one string, and where each begins.
         texts = [""] * (max([*vocab.values(), *self._special.values()]) + 1)
         for token, i in (vocab | self._special).items():
             texts[i] = token
         self._texts, self._starts = "".join(texts), [0, *accumulate(map(len, texts))]
-        self._max_chunks, self._max_words = max_chunks, max_words
-        self._pairs: dict[int, bool] = {}
-        self._words: dict[str, bytes] = {}
-        self._chunks: dict[str, tuple[bytes, str | None]] = {}
+        self._max_pairs, self._pairs = max_words, {}
+        self._words = Memory(lambda word: array("i", self.encode_word(word)).tobytes(), max_words)
+        #: Packed ids and decoded text of what stands between two spaces; no token spans a space.
+        self.chunks = Memory(self._chunk, max_chunks)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stood at one edge of ``token`` while it grew, each with the merge that took it in."""
@@ -81,7 +100,7 @@ class WordBpe:
         pair = left << 32 | right
         known = self._pairs.get(pair)
         if known is None:
-            if len(self._pairs) >= self._max_words:
+            if len(self._pairs) >= self._max_pairs:
                 self._pairs.clear()
             known = self._pairs[pair] = self._border_holds(self._edge(left, 1), self._edge(right, 0))
         return known
@@ -100,40 +119,43 @@ class WordBpe:
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word, which holds neither white space nor a split point."""
         form = "".join(map(self._symbol.__getitem__, word.encode())) + END
-        ids = [token for _, token in self._matcher.iter_long(form)]
-        if sum(map(self._length.__getitem__, ids)) == len(form) and all(map(self.compatible, ids, ids[1:])):
-            return ids  # the longest match was right each time
-        at: list[list[int]] = [[] for _ in form]
-        for end, token in self._matcher.iter(form):
-            at[end - self._length[token] + 1].append(token)  # shorter matches end earlier, so the longest is last
+        length, shorter, compatible = self._length, self._shorter, self.compatible
         ids, place = [], 0
+        for end, token in self._matcher.iter_long(form):
+            if end + 1 - length[token] != place or (ids and not compatible(ids[-1], token)):
+                break
+            ids.append(token)
+            place = end + 1
+        # Where the longest match was wrong, try shorter ones, and step back when none is left.
+        token = self._longest(form, place)
         while place < len(form):
-            options = at[place]
-            while options:
-                token = options.pop()
-                if not ids or self.compatible(ids[-1], token):
-                    ids.append(token)
-                    place += self._length[token]
-                    break
+            while token is not None and ids and not compatible(ids[-1], token):
+                token = shorter[token]
+            if token is None:
+                token = ids.pop()
+                place -= length[token]
+                token = shorter[token]
             else:
-                place -= self._length[ids.pop()]
+                ids.append(token)
+                place += length[token]
+                token = self._longest(form, place)
         return ids
 
+    def _longest(self, form: str, place: int) -> int | None:
+        """The longest token that matches at ``place``, if any."""
+        rest = form[place:]
+        return self._longest_within(rest[: self._matcher.longest_prefix(rest)])
+
+    def _longest_within(self, text: str) -> int | None:
+        while text and text not in self._forms:
+            text = text[:-1]
+        return self._forms.get(text)
+
     def _encode_part(self, text: str) -> bytes:
-        ids = []
         # Lower case character by character: Python's lower() has a rule for Greek final letters of whole words.
         text = unicodedata.normalize("NFC", text)
         text = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
-        for word in self._split.findall(text):
-            known = self._words.get(word)
-            if known is None:
-                if len(self._words) >= self._max_words:
-                    self._words.clear()
-                known = array("i", self.encode_word(word)).tobytes()
-                if len(word) < 100:
-                    self._words[word] = known
-            ids.append(known)
-        return b"".join(ids)
+        return b"".join(map(self._words.__getitem__, self._split.findall(text)))
 
     def encode(self, text: str | None) -> array:
         """Token ids of a whole text; special tokens that it spells out count as themselves."""
@@ -151,17 +173,9 @@ class WordBpe:
         texts, starts = self._texts, self._starts
         return " ".join([texts[starts[i] : starts[i + 1]] for i in ids])
 
-    def chunk(self, chunk: str) -> tuple[bytes, str | None]:
-        """Packed ids and decoded text of what stands between two spaces; no token spans a space."""
-        known = self._chunks.get(chunk)
-        if known is None:
-            if len(self._chunks) >= self._max_chunks:
-                self._chunks.clear()
-            ids = self.encode(chunk)
-            known = ids.tobytes(), self.decode(ids) if ids else None
-            if len(chunk) < 100:
-                self._chunks[chunk] = known
-        return known
+    def _chunk(self, chunk: str) -> tuple[bytes, str | None]:
+        ids = self.encode(chunk)
+        return ids.tobytes(), self.decode(ids) if ids else None
 
 
 @lru_cache(maxsize=2)
@@ -184,9 +198,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
                 part = batch.slice(at, 500)
                 packed, decoded = [], []
                 for text in part.column(1).to_pylist():
-                    ids, texts = zip(*map(bpe.chunk, (text or "").split(" ")), strict=True)
-                    packed.append(b"".join(ids))
-                    decoded.append(" ".join(filter(None, texts)))
+                    chunks = list(map(bpe.chunks.__getitem__, (text or "").split(" ")))
+                    packed.append(b"".join([ids for ids, _ in chunks]))
+                    decoded.append(" ".join([words for _, words in chunks if words]))
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(decoded)], names=["doc_id", "ids", "decoded"])
