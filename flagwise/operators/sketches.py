@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagwise.functions.rules import TRIP_RULES, TripRules
+from flagwise.operators.flags import negative_money
 
 # Rank error of the quantile sketch is 1 / accuracy of the group's values.
 QUANTILE_ACCURACY = 10_000
@@ -22,24 +23,27 @@ DISTINCT_RSD = 0.0075
 def fare_quantiles(trips: DataFrame, rules: TripRules = TRIP_RULES) -> DataFrame:
     """1st, 50th and 99th percentile of the fare per (file year, provider).
 
-    Null and NaN fares are left out; ``rows`` is the exact number of fares used.
+    Null and NaN fares are left out; ``rows`` is the exact number of fares used, and groups without any have no
+    row. ``negative_rows`` counts the group's rows with a negative fare or total, whether or not the fare is usable.
     """
     fare = F.col(rules.fare)
-    usable = trips.filter(fare.isNotNull() & ~F.isnan(fare))
-    q = F.percentile_approx(fare, [0.01, 0.5, 0.99], QUANTILE_ACCURACY)
-    grouped = usable.groupBy(
+    usable = F.when(~F.isnan(fare), fare)
+    q = F.percentile_approx(usable, [0.01, 0.5, 0.99], QUANTILE_ACCURACY)
+    grouped = trips.groupBy(
         F.col("year").cast("int").alias("year"), F.col(rules.vendor).cast("bigint").alias("VendorID")
     ).agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.count(usable).alias("rows"),
         q.alias("q"),
+        F.count_if(negative_money(rules)).alias("negative_rows"),
     )
-    return grouped.select(
+    return grouped.filter("rows > 0").select(
         "year",
         "VendorID",
         "rows",
         F.col("q")[0].alias("p01"),
         F.col("q")[1].alias("p50"),
         F.col("q")[2].alias("p99"),
+        "negative_rows",
     )
 
 

@@ -79,6 +79,11 @@ def test_fare_quantiles_rank_error(spark, scale):
         ]
         n = len(fares)
         assert r.rows == n
+        negative = con.execute(
+            f"""SELECT count(*) FROM trip_records WHERE source_file LIKE 'yellow_tripdata_{r.year}-%.parquet' AND {vendor}
+                AND ((fare_amount < 0 AND NOT isnan(fare_amount)) OR (total_amount < 0 AND NOT isnan(total_amount)))"""
+        ).fetchone()
+        assert r.negative_rows == negative[0]
         for p, v in ((0.01, r.p01), (0.5, r.p50), (0.99, r.p99)):
             lo = sum(1 for x in fares if x < v)
             hi = sum(1 for x in fares if x <= v)
