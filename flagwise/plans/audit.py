@@ -123,19 +123,22 @@ def run_audit(
     """Audit every monthly file; optionally write flagged rows and the four CSV reports.
 
     The file list (``file``, ``year``) comes from ``files`` or else from the
-    landing log ``deliveries``; files on it without rows get zero counts.
+    landing log ``deliveries``; files on it without rows get zero counts, and
+    files that only the trips name are counted as well.
     Fails when there is no monthly file, and (through the name check inside
     the year column) on a monthly name without a YYYY-MM ending. Reports are
     written only after every file is counted.
     """
     checked = files is None
     if checked:
-        # The landing log is tiny: check it before any row is read.
-        require_rows(deliveries.filter(is_monthly_path("file_path")), "landing log lists no monthly trip file")
+        # The landing log is tiny: the trip rows are only asked if it lists nothing.
+        if deliveries.filter(is_monthly_path("file_path")).isEmpty():
+            require_rows(monthly_rows(trips).select("source_file"), "neither the landing log nor the trips name one")
         # Repeats are harmless: the per-file summary gives listed files zero weight.
         files = monthly_file_list(deliveries, distinct=False)
     if flagged_dir is not None:
-        names = [r["file"] for r in files.select("file").distinct().collect()]
+        known = files.select("file").union(monthly_rows(trips).select("source_file"))
+        names = [r["file"] for r in known.distinct().collect()]
         counted = replace_flagged_files(spark, trips, names, flagged_dir, rules)
         if counted is None:
             counted = flagged_trips(trips, rules)

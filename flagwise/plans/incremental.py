@@ -38,7 +38,7 @@ from flagwise.operators.landing_checks import deliveries_to_audit
 from flagwise.plans.audit import AuditReports, flagged_trips, read_or_none, replace_flagged_files, reports_from_per_file
 from flagwise.session import materialize
 from flagwise.sources import sinks
-from flagwise.sources.landing import file_year
+from flagwise.sources.landing import file_month, file_year
 
 RUN_LOG_SCHEMA = StructType(
     [
@@ -88,6 +88,29 @@ def per_file_table(spark: SparkSession, store: AuditStore) -> DataFrame:
     return spark.read.parquet(store.per_file).select("file", "year", "rows", *REPORT_FLAGS)
 
 
+def store_contents(spark: SparkSession, store: AuditStore, deliveries: DataFrame) -> DataFrame:
+    """What the store holds per file: the run that last audited it, its summary, and its stored flagged rows.
+
+    The summary and the stored rows must agree; a difference means that the store was changed from outside.
+    """
+    succeeded = spark.read.parquet(store.runs).filter("status = 'succeeded'").join(deliveries, "delivery_id")
+    last = succeeded.groupBy(F.col("file_path").alias("file")).agg(F.max("run_id").cast("int").alias("last_run"))
+    summary = per_file_table(spark, store).select(
+        "file", "year", file_month("file").alias("month"), F.col("rows").alias("summary_rows"), F.col("flag_any").alias("summary_flagged")
+    )
+    counts = ["stored_rows", "stored_flagged"]
+    out = summary.join(last, "file", "left")
+    flagged = read_or_none(spark, store.flagged)
+    if flagged is None:
+        out = out.withColumns({c: F.lit(0).cast("bigint") for c in counts})
+    else:
+        stored = flagged.groupBy(F.col("source_file").alias("file")).agg(
+            F.count(F.lit(1)).alias("stored_rows"), F.count_if("flag_any").alias("stored_flagged")
+        )
+        out = out.join(stored, "file", "left").fillna(0, counts)
+    return out.select("file", "year", "month", "last_run", "summary_rows", "summary_flagged", *counts)
+
+
 def _log(pending: DataFrame, run_id: int, status: str, started: dt.datetime, finished: dt.datetime | None) -> DataFrame:
     return pending.select(
         F.lit(run_id).cast("bigint").alias("run_id"),
