@@ -1,7 +1,7 @@
 """Removal of multi-line chunks that occur more than once in the corpus.
 
-Chunks end where a rolling hash over the last three line hashes says so. A line inserted or removed thus
-only moves the borders near it, and a block shared by two texts is cut alike in both.
+A window of two lines moves over each text line by line. A repeated chunk, however short, is a run of windows that
+all occurred before, so it is found from its first line to its last, wherever it stands.
 """
 
 from __future__ import annotations
@@ -12,73 +12,43 @@ from pyspark.sql import functions as F
 from flagwise.llm.columns import bind, lines
 from flagwise.session import materialize
 
-ROLLING = 3  # lines in the rolling hash
-LINES_PER_CHUNK = 4  # on average; a power of two
 
-
-def chunk_bounds(text_lines: Column) -> Column:
-    """First and last line number of every chunk, as an array of structs."""
-
-    def ends(hashes: Column) -> Column:
-        def rolled(i: Column) -> Column:
-            shifted = [F.shiftleft(F.coalesce(F.get(hashes, i - k), F.lit(0)), k) for k in range(ROLLING)]
-            out = shifted[0]
-            for s in shifted[1:]:
-                out = out.bitwiseXOR(s)
-            return out
-
-        last = F.size(hashes) - 1
-        # The top bits see all lines of the window; the lowest ones would only see the newest.
-        closes = lambda i: (i == last) | (F.shiftrightunsigned(rolled(i), 40) % LINES_PER_CHUNK == 0)
-        return F.filter(F.sequence(F.lit(0), last), closes)
-
-    hashes = F.transform(text_lines, lambda line: F.xxhash64(line))
-    bounds = lambda e: F.transform(e, lambda end, k: F.struct((F.coalesce(F.get(e, k - 1), F.lit(-1)) + 1).alias("first"), end.alias("last")))
-    return bind(bind(hashes, ends), bounds)
-
-
-def _chunk_text(text_lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(text_lines, chunk["first"] + 1, chunk["last"] - chunk["first"] + 1), "\n")
+def line_pairs(text_lines: Column) -> Column:
+    """Every two neighbouring lines that aren't both blank: number of the first, and a digest that stands for their bytes."""
+    pair = lambda line, i: F.struct(i.alias("first"), F.concat(line, F.lit("\n"), F.get(text_lines, i + 1)).alias("text"))
+    pairs = F.transform(F.slice(text_lines, 1, F.size(text_lines) - 1), pair)
+    with_text = F.filter(pairs, lambda p: p["text"].rlike(r"[^\x20\x09-\x0D]"))
+    return F.transform(with_text, lambda p: F.struct(p["first"].alias("first"), F.unhex(F.md5(p["text"])).alias("digest")))
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep only the first occurrence (by id, then place) of every chunk of two or more lines.
 
     Returns one row per input row: ``doc_id``, ``n_lines``, ``n_removed_lines`` and the remaining ``text`` (null
-    stays null). Blank chunks and texts without an id stay as they are. Rows that repeat an id count as one document.
+    stays null). Chunks are judged on the input, not on what is left. Blank chunks and texts without an id stay as
+    they are. Different texts that share an id count as documents of their own; equal ones count as one.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    several = lambda c: c["last"] > c["first"]
-    cut = bind(
-        lines(F.col("text")),
-        lambda ls: F.transform(
-            F.filter(chunk_bounds(ls), several), lambda c: F.struct(c["first"].alias("first"), c["last"].alias("last"), _chunk_text(ls, c).alias("text"))
-        ),
-    )
-    chunks = rows.where("doc_id IS NOT NULL").select("doc_id", F.inline(cut)).where(F.trim("text") != "")
-    repeated = (
-        chunks.groupBy("text")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("stays"))
-        .where("n > 1")
-        .select(F.xxhash64("text").alias("hash"), F.col("text").alias("same"), "stays")
-    )
-    repeated = materialize(repeated, "repeated-chunks")
+    rows = rows.withColumn("version", F.xxhash64("text"))
+    pairs = rows.where("doc_id IS NOT NULL").select("doc_id", "version", F.inline(bind(lines(F.col("text")), line_pairs)))
+    place = F.struct("doc_id", "version", "first")
+    repeated = pairs.groupBy("digest").agg(F.min(place).alias("stays"), F.max(place).alias("newest")).where("stays < newest")
+    repeated = materialize(repeated.select("digest", "stays"), "repeated-lines")
+    # In a run of equal lines, the second window shares its first line with the occurrence that stays.
+    overlaps = F.col("stays") == F.struct("doc_id", "version", F.col("first") - 1)
     marked = (
-        chunks.select("doc_id", "first", "last", F.xxhash64("text").alias("hash"))
-        .join(repeated, "hash")
-        .where(F.struct("doc_id", "first") != F.col("stays"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "last", "same")).alias("marked"))
+        pairs.join(repeated, "digest")
+        .where(place != F.col("stays"))
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set(F.when(~overlaps, F.col("first"))).alias("firsts"), F.collect_set(F.col("first") + 1).alias("seconds"))
     )
 
     def remaining(ls: Column) -> Column:
-        # The hash only proposed these chunks; their bytes decide.
-        equal = F.filter("marked", lambda c: _chunk_text(ls, c) == c["same"])
-        gone = F.flatten(F.transform(equal, lambda c: F.sequence(c["first"], c["last"])))
+        gone = F.concat("firsts", "seconds")
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), gone), lambda i: F.get(ls, i))
 
-    left = F.when(F.col("marked").isNull(), lines(F.col("text"))).otherwise(bind(lines(F.col("text")), remaining))
-    return rows.join(marked, "doc_id", "left").select(
+    left = F.when(F.col("firsts").isNull(), lines(F.col("text"))).otherwise(bind(lines(F.col("text")), remaining))
+    return rows.join(marked, ["doc_id", "version"], "left").select(
         "doc_id", F.size(lines(F.col("text"))).alias("n_lines"), left.alias("left"), "text"
     ).select(
         "doc_id", "n_lines", (F.col("n_lines") - F.size("left")).alias("n_removed_lines"),

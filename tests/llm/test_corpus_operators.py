@@ -129,6 +129,16 @@ def test_line_chunks_keep_their_first_occurrence(spark):
     assert got[2].n_removed_lines > 150 and got[2].text.startswith("Other start.")
 
 
+def test_short_repeated_blocks_go_completely(spark):
+    own = lambda name, n: [f"{name} has its own line {i}." for i in range(n)]
+    rows = [(1, [*own("One", 3), "a", "b", *own("Uno", 2), "c", "d", "e", "x", "x", "x", "x"]), (2, ["b", *own("Two", 2), "a", "b", "", "", "c"])]
+    rows += [(3, ["c", "d", "e", *own("Three", 4), "", ""]), (3, ["a", "b", "New text under an old id."])]
+    table = spark.createDataFrame([(i, "\n".join(ls)) for i, ls in rows], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_removed_lines, r.text) for r in line_dedup.remove_repeated_chunks(table).collect())
+    left = [rows[0][1][:-2], ["b", *own("Two", 2), "", "", "c"], [*own("Three", 4), "", ""], ["New text under an old id."]]
+    assert got == sorted((i, len(ls) - len(k), "\n".join(k)) for (i, ls), k in zip(rows, left, strict=True))
+
+
 def test_licenses(spark):
     rows = [(1, "Text.\nreleased under the MIT license"), (2, "The license of this car."), (3, None)]
     got = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
