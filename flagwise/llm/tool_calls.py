@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagwise.session import materialize
@@ -27,21 +27,20 @@ def argument_problems(tool: Column, arguments: Column, schemas: Schemas) -> Colu
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``level``: 0 for calls that need no other, else one more than the highest they need.
+    """``row`` and ``level`` of calls: 0 for those that need no other, else one more than the highest they need.
 
-    Calls that wait for one another in a circle get no row. There are as many rounds as the longest chain has calls.
+    Who needs an identifier needs all calls that share it. Calls that wait for one another in a circle get no row.
+    There are as many rounds as the longest chain has calls.
     """
-    key = ["conv_id", "call_id"]
-    needs = calls.select(*key, F.explode("needs").alias("need")).distinct()
-    known = calls.select("conv_id", F.col("call_id").alias("need"))
+    needs = calls.select("row", "conv_id", "call_id", F.explode("needs").alias("need")).distinct()
+    known = calls.where("conv_id != ''").select("conv_id", F.col("call_id").alias("need"))
     waiting = materialize(needs.join(known, ["conv_id", "need"], "left_semi"), "waiting")
-    newest = calls.select(*key).join(waiting, key, "left_anti").withColumn("level", F.lit(0))
-    placed, level = materialize(newest, "placed"), 0
+    placed, level = materialize(calls.select("row").join(waiting, "row", "left_anti").withColumn("level", F.lit(0)), "placed"), 0
     while not waiting.isEmpty():
-        done = placed.select("conv_id", F.col("call_id").alias("need"))
-        left = materialize(waiting.join(done, ["conv_id", "need"], "left_anti"), "waiting")
+        open_ids = waiting.select("conv_id", F.col("call_id").alias("need"))
+        left = materialize(waiting.join(open_ids, ["conv_id", "need"], "left_semi"), "waiting")
         level += 1
-        newest = materialize(waiting.select(*key).distinct().join(left, key, "left_anti").withColumn("level", F.lit(level)), "placed")
+        newest = materialize(waiting.select("row").distinct().join(left, "row", "left_anti").withColumn("level", F.lit(level)), "placed")
         if newest.isEmpty():
             break
         placed, waiting = placed.union(newest), left
@@ -51,27 +50,41 @@ def call_levels(calls: DataFrame) -> DataFrame:
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> DataFrame:
     """Join calls (``conv_id``, ``call_id``, ``tool``, ``arguments``, ``needs``) with results (``conv_id``, ``call_id``, ``content``).
 
-    Returns one row per identifier: ``level`` (an order in which every call follows those it needs), ``status``
-    (``answered``, ``unanswered`` or ``no call``), ``problems`` of the arguments and ``canonical``, the call as JSON with
-    sorted keys and no spare white space. Of calls or results that share an identifier, the smallest counts, and
-    ``n_calls`` and ``n_results`` say how many there were. Rows without an identifier can't be linked: they share one
-    row per conversation. ``needs`` that name no call of the conversation are void.
+    Returns one row per call, and one per result without a call: ``level`` (an order in which every call follows those
+    it needs), ``status`` (``answered``, ``unanswered`` or ``no call``), ``problems`` of the arguments and ``canonical``,
+    the call as JSON with sorted keys and no spare white space. Calls that share an identifier are numbered by tool and
+    arguments, results by content, and equal ``number`` links them; ``n_calls`` and ``n_results`` say how many share it.
+    Rows without an identifier or a conversation are linked with nothing. ``needs`` that name no call of the conversation
+    are void.
     """
     key = ["conv_id", "call_id"]
-    # Marked identifiers let null join with null.
+    # Marked identifiers tell null from an empty text.
     marked = lambda df: df.withColumns({k: F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("")) for k in key})
     needs = F.transform(F.coalesce("needs", F.array().cast("array<string>")), lambda n: F.concat(F.lit("="), n))
-    one_call = F.min(F.struct("tool", "arguments", needs.alias("needs"))).alias("c")
-    calls = materialize(marked(calls).groupBy(*key).agg(one_call, F.count("*").alias("n_calls")).select(*key, "c.*", "n_calls"), "calls")
-    results = marked(results).groupBy(*key).agg(F.min("content").alias("content"), F.count("*").alias("n_results"))
-    linked = calls.drop("needs").join(call_levels(calls), key, "left").join(results, key, "full")
+    calls = marked(calls).select(*key, "tool", "arguments", needs.alias("needs"), F.monotonically_increasing_id().alias("row"))
+    calls = materialize(calls, "calls")
+    called = calls.drop("needs").join(call_levels(calls), "row", "left").withColumn("is_call", F.lit(True))
+    # Numbers below zero are those of results.
+    answers = marked(results).select(*key, "content", (-1 - F.monotonically_increasing_id()).alias("row"), F.lit(False).alias("is_call"))
+    both = called.unionByName(answers, allowMissingColumns=True)
+    # What can't be linked forms a group of its own, row by row.
+    group = [*key, "alone"]
+    both = both.withColumn("alone", F.when((F.col("conv_id") == "") | (F.col("call_id") == ""), F.col("row")))
+    order = Window.partitionBy(*group, "is_call").orderBy("tool", "arguments", "level", "content")
+    count = lambda which: F.count_if(which).over(Window.partitionBy(*group))
+    numbered = both.select(
+        "*", F.row_number().over(order).alias("number"), count(F.col("is_call")).alias("n_calls"), count(~F.col("is_call")).alias("n_results")
+    )
+    # Each number has one call, one result or both, so the maximum is the value itself.
+    linked = numbered.groupBy(*group, "number", "n_calls", "n_results").agg(*(F.max(c).alias(c) for c in ("tool", "arguments", "level", "content")))
     parsed = linked.withColumn("parsed", F.try_parse_json("arguments"))
-    status = F.when(F.col("n_calls").isNull(), "no call").when(F.col("n_results").isNull(), "unanswered").otherwise("answered")
+    has_call, has_result = F.col("number") <= F.col("n_calls"), F.col("number") <= F.col("n_results")
+    status = F.when(~has_call, "no call").when(~has_result, "unanswered").otherwise("answered")
     plain = lambda k: F.when(F.col(k) != "", F.substring(k, 2, 1 << 30)).alias(k)
     canonical = F.to_json(F.struct(F.col("parsed").alias("arguments"), plain("call_id").alias("id"), F.col("tool").alias("name")))
     return parsed.select(
-        plain("conv_id"), plain("call_id"), "tool", "level", status.alias("status"),
-        F.when(F.col("n_calls").isNotNull(), argument_problems(F.col("tool"), F.col("parsed"), schemas)).alias("problems"),
-        F.when(F.col("n_calls").isNotNull(), canonical).alias("canonical"),
-        "content", F.coalesce("n_calls", F.lit(0)).alias("n_calls"), F.coalesce("n_results", F.lit(0)).alias("n_results"),
+        plain("conv_id"), plain("call_id"), "number", "tool", "level", status.alias("status"),
+        F.when(has_call, argument_problems(F.col("tool"), F.col("parsed"), schemas)).alias("problems"),
+        F.when(has_call, canonical).alias("canonical"),
+        "content", "n_calls", "n_results",
     )

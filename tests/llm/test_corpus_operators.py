@@ -164,6 +164,22 @@ def test_tool_calls(spark):
     assert (got["a"].problems, got["l"].problems) == (["x: not a number", "y: missing"], ["arguments: not JSON"])
 
 
+def test_every_tool_call_is_kept(spark):
+    # Made-up calls: two share an identifier, two have none, two have no conversation.
+    calls = [("c", "a", "t", "1", ["b"]), ("c", "a", "t", "2", None), ("c", "b", "t", "3", ["z"]), ("c", "d", "t", "4", ["a"])]
+    calls += [("c", None, "t", "5", ["d"]), ("c", None, "t", "6", None), (None, "a", "t", "7", ["a"]), (None, "a", "t", "8", None)]
+    calls = spark.createDataFrame(calls, "conv_id string, call_id string, tool string, arguments string, needs array<string>")
+    results = [("c", "a", "x"), ("c", "b", "y"), ("c", "b", "z"), ("c", None, "u"), (None, "a", "v")]
+    results = spark.createDataFrame(results, "conv_id string, call_id string, content string")
+    got = tool_calls.link_tool_calls(calls, results, {"t": {}}).collect()
+    by_arguments = {r.canonical[13]: (r.level, r.number, r.n_calls, r.n_results, r.content) for r in got if r.canonical}
+    assert by_arguments == {
+        "1": (1, 1, 2, 1, "x"), "2": (0, 2, 2, 1, None), "3": (0, 1, 1, 2, "y"), "4": (2, 1, 1, 0, None),
+        "5": (3, 1, 1, 0, None), "6": (0, 1, 1, 0, None), "7": (0, 1, 1, 0, None), "8": (0, 1, 1, 0, None),
+    }
+    assert sorted(r.content for r in got if r.status == "no call") == ["u", "v", "z"] and len(got) == 11
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert packing.pack_documents(none, BYTES).count() == 0
