@@ -55,7 +55,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` (under 20 words, or over 30 % of them repeated), ``kept`` (false too if
-    bad lines hold more than half of the text) and ``clean_text`` (good lines only). A null or empty text has
+    bad lines hold more than half of the text) and ``clean_text`` (without the bad lines). A null or empty text has
     no words and fails.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -65,11 +65,13 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).cast("long").alias("n_repeat_words"),
     )
-    by_line = lambda ls: F.struct(
+    without = lambda bad: F.array_join(F.filter(lines(F.col("text")), lambda line: ~F.array_contains(bad, line)), "\n")
+    by_line = lambda ls: bind(F.filter(ls, good_line), lambda good: F.struct(
         (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
         F.length(F.array_join(ls, "")).alias("chars"),
-        F.array_join(F.filter(ls, good_line), "\n").alias("clean_text"),
-    )
+        F.length(F.array_join(good, "\n")).alias("good_chars"),
+        F.when(F.size(good) == F.size(ls), F.col("text")).otherwise(bind(F.array_except(ls, good), without)).alias("clean_text"),
+    ))
     with_word = F.filter(lines(F.col("text")), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = rows.select(
         "doc_id",
@@ -78,7 +80,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         bind(with_word, by_line).alias("l"),
     ).select("doc_id", "w.*", "n_symbols", "l.*")
     base_failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
-    lost = F.col("chars") - F.length("clean_text")
+    lost = F.col("chars") - F.col("good_chars")
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & (lost * 100 <= F.col("chars") * MOST_LOST_PERCENT)).alias("kept"),
