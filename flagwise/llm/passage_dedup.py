@@ -231,7 +231,7 @@ def compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield packed([(p, v, REMOVED, r.tobytes()) for (p, v, *_), r in zip(rows, split, strict=True)])
 
 
-def cut_passages(parts: int):
+def cut_passages(parts: int, whole_characters: bool):
     """Third pass over a volume: its texts without the repeated passages."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,12 +245,12 @@ def cut_passages(parts: int):
             removed[v.others] = removed[v.speaker_of_other]
             removed[v.others[v.ids[v.others] > v.ids[v.speaker_of_other]]] = np.uint32(0xFFFFFFFF)
             for k, (ids, data, offsets) in enumerate(v.runs):
-                yield _without(ids, data, offsets, *(c[v.run_of == k] for c in (v.place, v.first, v.last, removed)))
+                yield _without(whole_characters, ids, data, offsets, *(c[v.run_of == k] for c in (v.place, v.first, v.last, removed)))
 
     return run
 
 
-def _without(ids: pa.Array, data: np.ndarray, offsets: np.ndarray, place, first, last, removed) -> pa.RecordBatch:
+def _without(whole_characters: bool, ids: pa.Array, data: np.ndarray, offsets: np.ndarray, place, first, last, removed) -> pa.RecordBatch:
     steps = np.zeros(len(data) + 1, np.int32)
     for column in range(WINDOWS):
         start = place - (WINDOWS - 1) + column
@@ -258,6 +258,11 @@ def _without(ids: pa.Array, data: np.ndarray, offsets: np.ndarray, place, first,
         steps[start] += 1
         steps[start + SPAN] -= 1
     gone = np.cumsum(steps[:-1]) > 0
+    if whole_characters and gone.any():
+        lead = (data & 0xC0) != 0x80
+        lead[offsets[:-1][np.diff(offsets) > 0]] = True
+        leads = np.flatnonzero(lead)
+        gone = np.repeat(np.logical_or.reduceat(gone, leads), np.diff(np.append(leads, len(data))))
     begins = gone & ~np.append(False, gone[:-1])[: len(gone)]
     begins[offsets[:-1][np.diff(offsets) > 0]] = gone[offsets[:-1][np.diff(offsets) > 0]]
     per_text = lambda mask: np.diff(np.append(0, np.cumsum(mask))[offsets])
@@ -268,12 +273,15 @@ def _without(ids: pa.Array, data: np.ndarray, offsets: np.ndarray, place, first,
     return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False
+) -> DataFrame:
     """Remove each byte inside a 50-byte string that also starts in a document with a smaller id.
 
     Returns one row per input row: ``doc_id``, ``n_bytes`` of the text in UTF-8, ``n_removed``, ``n_spans`` (runs
     removed) and ``kept`` (binary: the bytes that stay). Strings are judged on the input, not on what is left.
     Null counts as empty, texts without an id stay whole, and rows that repeat an id don't affect each other.
+    With ``whole_characters``, a character that loses a byte goes completely, so that what stays is text.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -291,4 +299,4 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     contexts = to_volumes(flags).mapInArrow(send_contexts(parts), PACKED)
     verdicts = materialize(to_parts(contexts).mapInArrow(compare_contexts, PACKED), "verdicts")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return to_volumes(flags.union(verdicts)).mapInArrow(cut_passages(parts), schema)
+    return to_volumes(flags.union(verdicts)).mapInArrow(cut_passages(parts, whole_characters), schema)
