@@ -1,7 +1,8 @@
-"""Licence notices in texts, by the Dice coefficient of word pairs against templates."""
+"""Licence notices in texts, by the Dice coefficient of word pairs between templates and windows of the text."""
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flagwise.llm.columns import bind, lines
 
-# Usual wordings of short licence notices.
+# Usual wordings of notices and standard headers, and the sentence by which a full licence text is known.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
@@ -17,6 +18,14 @@ TEMPLATES = {
     "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
+    "GPL-3.0 header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "GPL-2.0 header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "LGPL-3.0 header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "LGPL-2.1 header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "AGPL-3.0 header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "GPL-3.0 text": "GNU General Public License Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.",
+    "GPL-2.0 text": "GNU General Public License Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc.",
+    "Apache-2.0 text": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ Terms and conditions for use, reproduction, and distribution",
     "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -33,44 +42,79 @@ def template_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(w, w[1:], strict=False)})
 
 
+def telling_words(known: list[tuple[list[str], int]]) -> list[str]:
+    """Words, long ones first, of which every window that matches a template has at least one.
+
+    ``known`` has the pairs of each template, and how many of them a match needs.
+    """
+    chosen: set[str] = set()
+    for pairs, least in known:
+        for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
+            if sum(chosen.isdisjoint(p.split()) for p in pairs) < least:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
 def scan_licenses(
     docs: DataFrame, templates: dict[str, str] = TEMPLATES, least_score: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Compare every line of every text with the templates, which must be few; no shuffle.
+    """Compare windows of every text with the templates, which must be few, across line breaks; no shuffle.
 
     Returns one row per input row: ``doc_id``, ``license`` and ``score`` of the best notice (null without one), and
-    ``notices``, all lines that match: line number, licence, score. Equal scores go to the name that sorts last.
+    ``notices``, all windows that match: score, licence, line where it begins. Of windows that overlap, the best
+    counts. Equal scores go to the name that sorts last.
     """
-    known = [(name, template_pairs(text)) for name, text in templates.items()]
-    sizes = [len(pairs) for _, pairs in known]
-    table = F.array(*(F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs")) for name, pairs in known))
-    # A score of s needs sizes within a factor of (2 - s) / s.
+    # A score of s needs sizes within a factor of (2 - s) / s, and as large a part of the template's pairs.
     factor = (2 - least_score) / least_score
-    fewest = min(sizes) / factor
-
-    def pairs_of(w: Column) -> Column:
-        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(w) - 1), lambda i: F.concat_ws(" ", F.get(w, i - 1), F.get(w, i))))
-
-    def best(pairs: Column) -> Column:
-        n = F.size(pairs)
-        near = F.filter(table, lambda t: (n <= F.size(t["pairs"]) * factor) & (F.size(t["pairs"]) <= n * factor))
-        scored = F.transform(
-            near, lambda t: F.struct((2 * F.size(F.array_intersect(pairs, t["pairs"])) / (n + F.size(t["pairs"]))).alias("score"), t["license"].alias("license"))
-        )
-        return F.array_max(scored)
-
-    def judge(line: Column, number: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(line), "[^a-z0-9]+", " "))
-        # Repeated pairs only shrink a line's set, so a long line may still match; a short one can't.
-        scored = lambda w: F.when(F.size(w) > fewest, bind(pairs_of(w), best))
-        return F.struct(number.alias("line"), bind(F.split(plain, " "), scored).alias("best"))
-
-    could = lambda line: F.length(line) >= 8
-    judged = F.transform(F.transform(lines(F.col("text")), lambda x, i: F.struct(x.alias("x"), i.alias("i"))), lambda r: F.when(could(r["x"]), judge(r["x"], r["i"])))
-    notices = F.transform(
-        F.filter(judged, lambda j: j["best"]["score"] >= least_score),
-        lambda j: F.struct(j["best"]["score"].alias("score"), j["best"]["license"].alias("license"), j["line"].alias("line")),
-    )
+    known = [(name, pairs, math.ceil(len(pairs) / factor - 1e-9), int(len(pairs) * factor + 1e-9)) for name, pairs in ((n, template_pairs(t)) for n, t in templates.items())]
+    table = F.array(*(
+        F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(least).alias("least"), F.lit(reach).alias("reach"))
+        for name, pairs, least, reach in known
+    ))
+    every_pair = sorted({p for _, pairs, _, _ in known for p in pairs})
+    telling = "|".join(telling_words([(pairs, least) for _, pairs, least, _ in known]))
+
+    def words_of(line: Column, number: Column) -> Column:
+        plain = F.split(F.regexp_replace(F.lower(line), "[^a-z0-9]+", " "), " ")
+        return F.transform(F.filter(plain, lambda w: w != ""), lambda w: F.struct(w.alias("word"), number.alias("line")))
+
+    def known_pairs(ws: Column) -> Column:
+        pair = lambda w, i: F.struct(i.alias("at"), F.concat_ws(" ", w["word"], F.get(ws, i + 1)["word"]).alias("pair"), w["line"].alias("line"))
+        return F.filter(F.transform(F.slice(ws, 1, F.greatest(F.size(ws) - 1, F.lit(0))), pair), lambda p: p["pair"].isin(every_pair))
+
+    def windows(hits: Column, t: Column) -> Column:
+        """For each place where a window may begin, the one that matches best."""
+        size = F.size(t["pairs"])
+
+        def best(mine: Column, h: Column, k: Column) -> Column:
+            def scored(end: Column) -> Column:
+                common = F.size(F.array_distinct(F.transform(F.slice(mine, k + 1, end - k + 1), lambda x: x["pair"])))
+                last = F.get(mine, end)["at"]
+                return F.struct(
+                    (2 * common / (last - h["at"] + 1 + size)).alias("score"), t["license"].alias("license"),
+                    h["line"].alias("line"), h["at"].alias("first"), last.alias("last"),
+                )
+
+            nearest = k + t["least"] - 1
+            ends = F.sequence(nearest, F.greatest(nearest, F.least(k + t["reach"], F.size(mine)) - 1))
+            return F.when(F.get(mine, nearest)["at"] - h["at"] < t["reach"], F.array_max(F.transform(ends, scored)))
+
+        numbered = F.transform(hits, lambda h: F.struct(h["at"].alias("at"), F.array_position(t["pairs"], h["pair"]).alias("pair"), h["line"].alias("line")))
+        found = bind(F.filter(numbered, lambda h: h["pair"] > 0), lambda mine: F.transform(mine, lambda h, k: best(mine, h, k)))
+        return F.filter(found, lambda c: c["score"] >= least_score)
+
+    def apart(found: Column) -> Column:
+        free = lambda kept, c: ~F.exists(kept, lambda k: (k["first"] <= c["last"]) & (c["first"] <= k["last"]))
+        add = lambda kept, c: F.when(free(kept, c), F.concat(kept, F.array(c))).otherwise(kept)
+        return F.aggregate(F.sort_array(found, asc=False), F.filter(found, lambda c: F.lit(False)), add)
+
+    # Most texts have no telling word, and are spared the rest.
+    text = F.when(F.lower("text").rlike(telling), F.col("text"))
+    hits = bind(F.flatten(F.transform(lines(text), words_of)), known_pairs)
+    found = bind(hits, lambda h: F.flatten(F.transform(table, lambda t: windows(h, t))))
+    by_place = lambda kept: F.array_sort(F.transform(kept, lambda c: F.struct(c["first"].alias("first"), c.alias("c"))))
+    notices = F.transform(by_place(bind(found, apart)), lambda p: F.struct(*(p["c"][k].alias(k) for k in ("score", "license", "line"))))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     top = lambda n: F.struct(F.array_max(n).alias("top"), n.alias("notices"))
     return rows.select("doc_id", bind(notices, top).alias("found")).select(

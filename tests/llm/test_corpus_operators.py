@@ -145,6 +145,19 @@ def test_licenses(spark):
     assert [(got[i].license, got[i].score) for i in (1, 2, 3)] == [("MIT", 1.0), (None, None), (None, None)]
 
 
+def test_licenses_across_lines_and_inside_longer_ones(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\"), to deal"
+    gpl = "it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version."
+    texts = [
+        f"MIT License\n\n# {grant}\nin the Software without restriction.", f"Text. {grant} in the Software.".replace("\n#", ""),
+        f"/* This program is free software: you can redistribute it and/or modify\n * {gpl}", "Copyright 2021 Some Company. All rights reserved.",
+        "The code of this package is released under the MIT License and may be used by all.", "All the rights of this person are reserved under the law.",
+    ]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].license for i in range(6)] == ["MIT grant", "MIT grant", "GPL-3.0 header", "All rights reserved", "MIT", None]
+    assert [(n.license, n.line) for n in got[0].notices] == [("MIT grant", 2)]
+
+
 def test_quality(spark):
     prose = " ".join(f"Sentence {i} has its own words." for i in range(20))
     rows = [(1, prose), (2, " | ".join(f"menu{i}" for i in range(50))), (3, None), (4, "again and again and so on it goes. " * 9)]
