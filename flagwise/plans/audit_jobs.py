@@ -8,8 +8,6 @@ what it wrote.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from flagwise.operators import flags as flag_rules
 from flagwise.operators import reports
 from flagwise.operators.evidence import EVIDENCE_PREFIX, keep_invalid_evidence, narrow_code_types
 from flagwise.plans.audit import flagged_export_rows, flagged_trips, run_audit
-from flagwise.session import fresh_dir, work_root
+from flagwise.session import fresh_dir
 from flagwise.sources.sinks import PARTITION_COLUMNS, write_flagged
 from flagwise.sources import tables
 from flagwise.sources.landing import (
@@ -126,12 +124,12 @@ def worst_files_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flagged_trip_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every monthly row with flags, evidence and narrowed codes, by year and month.
 
-    Returns the written dataset, read back in its column order.
+    Returns the written dataset, read back in its column order. Each export has a folder of its own: an
+    overwrite only replaces months that still have rows, so months gone from the input would stay.
     """
     trips = tables.trip_records(spark, tables_dir)
     rows = flagged_export_rows(trips)
-    # The same tables always go to the same folder, so a rerun replaces what it wrote before.
-    out = f"{work_root(spark)}/flagged-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
+    out = fresh_dir(spark, "flagged")
     write_flagged(rows, out, PARTITION_COLUMNS)
     return spark.read.parquet(out).select(*rows.columns)
 

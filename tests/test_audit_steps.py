@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flagwise.plans import audit_jobs
 from flagwise.plans.audit import flagged_export_rows, run_audit
 from flagwise.sources import sinks, tables
-from flagwise.sources.landing import NoMonthlyFilesError
+from flagwise.sources.landing import NoMonthlyFilesError, is_monthly_path
 
 from support import tables_dir
 
@@ -28,10 +28,26 @@ def _deliveries(spark, paths):
     )
 
 
-def test_fails_without_monthly_files(spark):
+def test_fails_only_if_neither_log_nor_trips_name_a_monthly_file(spark):
     trips = tables.trip_records(spark, tables_dir("sf0.001"))
+    log = _deliveries(spark, ["green_tripdata_2024-01.parquet", "archive/x.parquet"])
     with pytest.raises(NoMonthlyFilesError):
-        run_audit(spark, trips, _deliveries(spark, ["green_tripdata_2024-01.parquet", "archive/x.parquet"]))
+        run_audit(spark, trips.filter(~is_monthly_path("source_file")), log)
+    name = "yellow_tripdata_2021-03.parquet"
+    named = run_audit(spark, trips.filter(F.col("source_file") == name), log).per_file.collect()
+    assert [r.file for r in named] == [name] and named[0].rows > 0
+
+
+def test_export_has_no_rows_of_months_that_left(spark):
+    source = tables.trip_records(spark, tables_dir("sf0.001"))
+    tables_now = tempfile.mkdtemp(prefix="tables-")
+    for left in ("yellow_tripdata_2021-03.parquet", None):
+        trips = source.filter(F.col("source_file") != left) if left else source
+        trips.write.mode("overwrite").parquet(f"{tables_now}/trip_records.parquet")
+        exported = audit_jobs.flagged_trip_export(spark, tables_now)
+        assert exported.count() == audit_jobs.file_lineage(spark, tables_now).count()
+    source.filter("source_file < 'yellow_tripdata_2023'").write.mode("overwrite").parquet(f"{tables_now}/trip_records.parquet")
+    assert {r.year for r in audit_jobs.flagged_trip_export(spark, tables_now).select("year").distinct().collect()} == {2021, 2022}
 
 
 def test_fails_on_monthly_name_without_period(spark):
