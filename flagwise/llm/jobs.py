@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagwise.llm import (
+    embedding_dedup,
     exact_dedup,
     license_scan,
     line_dedup,
@@ -57,6 +58,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_documents(spark, tables_dir), percent=85)
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which embeddings of the same label are near copies of each other, at a cosine of 0.98."""
+    return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 bytes or more that an earlier document has."""
     cleaned = passage_dedup.remove_repeated_passages(_documents(spark, tables_dir))
