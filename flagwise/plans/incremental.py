@@ -38,6 +38,7 @@ from flagwise.operators.landing_checks import deliveries_to_audit
 from flagwise.plans.audit import AuditReports, flagged_trips, read_or_none, replace_flagged_files, reports_from_per_file
 from flagwise.session import materialize
 from flagwise.sources import sinks
+from flagwise.sources.compaction import finish_compaction
 from flagwise.sources.landing import file_month, file_year
 
 RUN_LOG_SCHEMA = StructType(
@@ -136,6 +137,7 @@ def run_incremental_audit(
     runs table of a previous system); the store's own log is always read.
     """
     started = dt.datetime.now().replace(microsecond=0)
+    finish_compaction(spark, store.flagged)
     # Freeze the decision: the run log is appended to below, which would change it.
     pending = materialize(deliveries_to_audit(deliveries, run_log(spark, store, history)), "pending-deliveries")
     files = pending.select(F.col("file_path").alias("file"), file_year("file_path").alias("year"))

@@ -32,18 +32,13 @@ from flagwise.functions.rules import REPORT_FLAGS, TRIP_RULES, TripRules
 from flagwise.operators.flags import add_flag_any, null_pattern
 from flagwise.operators.reports import flag_counts
 from flagwise.plans.audit import flagged_trips
+from flagwise.sources.filesystem import hadoop_path
 from flagwise.sources.landing import monthly_rows, with_file_period
 from flagwise.sources.sinks import PARTITION_COLUMNS
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    """``path`` and its file system, as Spark itself would open them."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return fs.getFileStatus(p).isDirectory()
 
 
@@ -83,7 +78,7 @@ def _publish_table(path: str):
         batch.write.mode("overwrite").parquet(folder)
         made.append(folder)
         while len(made) > 2:
-            old, fs = _hadoop_path(batch.sparkSession, made.pop(0))
+            old, fs = hadoop_path(batch.sparkSession, made.pop(0))
             fs.delete(old, True)
 
     return write
@@ -139,7 +134,7 @@ def start_null_pattern_counts(
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete result of a query that keeps counts. Fails if no batch has ended yet."""
-    pattern, fs = _hadoop_path(spark, f"{path}/batch-*/_SUCCESS")
+    pattern, fs = hadoop_path(spark, f"{path}/batch-*/_SUCCESS")
     # By time first: a stream that starts anew numbers its batches from 0 again.
     complete = [(f.getModificationTime(), f.getPath().getParent().toString()) for f in fs.globStatus(pattern) or []]
     if not complete:
