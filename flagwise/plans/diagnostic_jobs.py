@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagwise.operators import diagnostics, profiles, sketches, trends, zones
+from flagwise.operators import diagnostics, profiles, refunds, segments, sketches, trends, zones
 from flagwise.plans.audit_jobs import TRIP_COLUMNS, monthly_trips
 from flagwise.session import fresh_dir
 from flagwise.sources import tables
@@ -157,3 +157,13 @@ def fare_quantiles_by_vendor_year(spark: SparkSession, tables_dir: str) -> DataF
 def approx_distinct_routes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct pickup-dropoff zone pairs per monthly file."""
     return sketches.distinct_routes(_trips(spark, tables_dir))
+
+
+def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The charge that each refund of the payment feed takes back, to tell reversals from unexplained negative amounts."""
+    return refunds.match_refunds(tables.trip_charges(spark, tables_dir))
+
+
+def provider_flag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of months with a steady flag rate per provider, which date each rise and name who caused it."""
+    return segments.provider_flag_changes(_trips(spark, tables_dir))

@@ -11,6 +11,7 @@ FILE_DELIVERIES = "file_deliveries"
 FILE_COLUMNS = "file_columns"
 AUDIT_RUNS = "audit_runs"
 TAXI_ZONES = "taxi_zones"
+TRIP_CHARGES = "trip_charges"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -40,3 +41,7 @@ def audit_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def taxi_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TAXI_ZONES)
+
+
+def trip_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, TRIP_CHARGES)
