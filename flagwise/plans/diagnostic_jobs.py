@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagwise.operators import diagnostics, profiles, refunds, segments, sketches, trends, zones
 from flagwise.plans.audit_jobs import TRIP_COLUMNS, monthly_trips
+from flagwise.plans.value_drift import update_summaries, value_drift
 from flagwise.session import fresh_dir
 from flagwise.sources import tables
 from flagwise.sources.landing import monthly_rows
@@ -167,3 +168,15 @@ def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
 def provider_flag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of months with a steady flag rate per provider, which date each rise and name who caused it."""
     return segments.provider_flag_changes(_trips(spark, tables_dir))
+
+
+def monthly_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance between the value distributions of neighbouring months, for each amount column.
+
+    The newest file arrives after the summaries of all others were made, and is the only one read then.
+    """
+    trips, store = monthly_rows(tables.trip_records(spark, tables_dir)), fresh_dir(spark, "value-summaries")
+    files = sorted(r.source_file for r in trips.select("source_file").distinct().collect())
+    for arrived in (files[:-1], files[-1:]):
+        update_summaries(spark, trips, arrived, store)
+    return value_drift(spark.read.parquet(store))

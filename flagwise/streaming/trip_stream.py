@@ -84,7 +84,8 @@ def _publish_table(path: str):
     return write
 
 
-def _writer(df: DataFrame, checkpoint: str, available_now: bool):
+def writer(df: DataFrame, checkpoint: str, available_now: bool):
+    """The writer of a query that keeps its progress in ``checkpoint``."""
     w = df.writeStream.option("checkpointLocation", checkpoint)
     # availableNow drains what has landed (in several batches when capped) and stops;
     # otherwise the query keeps polling the folder.
@@ -107,7 +108,7 @@ def start_file_counts(
     counts = flagged.groupBy(F.col("source_file").alias("file"), F.col("year").cast("int").alias("year")).agg(
         *flag_counts()
     )
-    w = _writer(counts.select("file", "year", "rows", *REPORT_FLAGS), paths.checkpoint, available_now)
+    w = writer(counts.select("file", "year", "rows", *REPORT_FLAGS), paths.checkpoint, available_now)
     return w.outputMode("complete").foreachBatch(_publish_table(paths.output)).start()
 
 
@@ -116,7 +117,7 @@ def start_flagged_sink(
 ) -> StreamingQuery:
     """Append monthly rows with file year, month and ``flag_any`` to a Parquet table, exactly once."""
     rows = add_flag_any(with_file_period(monthly_rows(stream)), rules)
-    w = _writer(rows, paths.checkpoint, available_now)
+    w = writer(rows, paths.checkpoint, available_now)
     return w.outputMode("append").format("parquet").partitionBy(*PARTITION_COLUMNS).start(paths.output)
 
 
@@ -128,7 +129,7 @@ def start_null_pattern_counts(
     counts = rows.groupBy(
         F.col("year").cast("int").alias("year"), F.col(rules.vendor).cast("bigint").alias("VendorID")
     ).agg(F.count(F.lit(1)).alias("rows"), F.count_if(null_pattern(rules)).alias("null_pattern_rows"))
-    w = _writer(counts, paths.checkpoint, available_now)
+    w = writer(counts, paths.checkpoint, available_now)
     return w.outputMode("complete").foreachBatch(_publish_table(paths.output)).start()
 
 
