@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagwise.functions.wall_clock import micros
 from flagwise.session import materialize
 
 KEY = ("VendorID", "size")
@@ -55,13 +56,12 @@ def match_refunds(charges: DataFrame, hours: int = 72) -> DataFrame:
     nested = materialize(today.join(days, [*KEY, "day"]).withColumn("depth", depth).where("depth > 0"), "refund-depths")
 
     # At one depth, opening and closing take turns. Spans of the allowed length see what lies in the span before.
-    seconds = F.unix_seconds(F.col("charged_at").cast("timestamp"))
-    span = F.floor(seconds / (hours * 3600))
+    length = hours * 3600 * 1_000_000
+    span = F.floor(micros("charged_at") / length)
     seen = nested.withColumn("own", span).withColumn("span", F.explode(F.array("own", F.col("own") + 1)))
     last = Window.partitionBy(*KEY, "depth", "span").orderBy(*order)
-    micros = F.unix_micros(F.col("charged_at").cast("timestamp"))
-    opened = seen.withColumns({"gap": micros - F.lag(micros).over(last), "opened_by": F.lag("charge_id").over(last)})
-    matches = opened.where(F.col("refund") & (F.col("own") == F.col("span")) & (F.col("gap") <= hours * 3600 * 1_000_000))
+    opened = seen.withColumns({"gap": micros("charged_at") - F.lag(micros("charged_at")).over(last), "opened_by": F.lag("charge_id").over(last)})
+    matches = opened.where(F.col("refund") & (F.col("own") == F.col("span")) & (F.col("gap") <= length))
     matches = matches.select(F.col("charge_id").alias("refund_id"), F.col("opened_by").alias("charge_id"), F.floor(F.col("gap") / 1_000_000).alias("gap_seconds"))
     refunds = charges.where(amount < 0).select(
         F.col("charge_id").alias("refund_id"), "VendorID", F.col("charged_at").cast("timestamp_ntz").alias("refunded_at"), amount.alias("amount")

@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagwise.operators import diagnostics, profiles, refunds, segments, sketches, trends, zones
+from flagwise.operators import (
+    breakdown,
+    diagnostics,
+    fault_sets,
+    profiles,
+    refunds,
+    samples,
+    segments,
+    sketches,
+    traffic,
+    trends,
+    zones,
+)
 from flagwise.plans.audit_jobs import TRIP_COLUMNS, monthly_trips
 from flagwise.plans.value_drift import update_summaries, value_drift
 from flagwise.session import fresh_dir
@@ -180,3 +192,23 @@ def monthly_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     for arrived in (files[:-1], files[-1:]):
         update_summaries(spark, trips, arrived, store)
     return value_drift(spark.read.parquet(store))
+
+
+def total_breakdown_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gaps between total and parts in each monthly file."""
+    return breakdown.total_breakdown(monthly_rows(tables.trip_records(spark, tables_dir)))
+
+
+def faults_found_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that go missing or wrong together in at least one of a thousand rows."""
+    return fault_sets.faults_found_together(monthly_rows(tables.trip_records(spark, tables_dir)), [c for c in TRIP_COLUMNS if c != "source_file"])
+
+
+def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips under way at every minute, by pickup zone."""
+    return traffic.trips_under_way(monthly_rows(tables.trip_records(spark, tables_dir)))
+
+
+def flag_review_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty random records per flag and month for manual review."""
+    return samples.flag_review_samples(_trips(spark, tables_dir), list(TRIP_COLUMNS))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from flagwise.functions.wall_clock import micros
 from flagwise.sources.landing import MONTHLY_PREFIX, file_month, file_year, has_period, is_monthly_path
 from flagwise.streaming.trip_stream import StreamPaths, writer
 
@@ -63,8 +64,7 @@ def start_month_alarm(
     clock, also those of ignored objects. A file without rows counts as landed. One that lands after its month was due
     doesn't take the alarm back. Rows of one batch may come in any order.
     """
-    # As if it were UTC, so that the session's time zone plays no part.
-    at = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', delivered_at)")
+    at = micros("delivered_at")
     month = F.when(is_monthly_path("file_path") & has_period("file_path"), file_year("file_path") * 12 + file_month("file_path") - 1)
     # Spark drops rows behind the clock as late. A file may be logged late, though, so its row goes on without a time.
     no_time, no_month = F.lit(None).cast("timestamp").alias("clock"), F.lit(None).cast("int").alias("month_number")
