@@ -17,6 +17,7 @@ from flagwise.llm import (
     passage_dedup,
     quality_rules,
     token_records,
+    tool_calls,
     word_bpe,
 )
 from flagwise.session import fresh_dir
@@ -82,3 +83,9 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it is fit for training."""
     return quality_rules.quality_verdicts(_documents(spark, tables_dir)).drop("clean_text")
+
+
+def tool_call_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tool call of the help-desk chats with its result, its place in the order of calls, and what is wrong with it."""
+    read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return tool_calls.link_chat_tools(read("tool_chats"), read("tool_specs"))
