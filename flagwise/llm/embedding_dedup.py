@@ -27,7 +27,7 @@ from flagwise.llm.components import connected_components
 from flagwise.session import materialize
 
 BLOCK = 8  # dimensions
-GROUP = 4096  # vectors that one task compares with as many others
+GROUP = 2048  # vectors that one task compares with as many others
 SAMPLE = 20_000  # vectors that place the cuts; they decide on the sizes of the groups, not on the result
 DEEPEST = 14  # levels of cuts; what is still larger goes to chunks
 SLACK = 1e-9  # for rounding
@@ -121,28 +121,39 @@ class Join:
                 columns = [batch.column(0).take(pa.array(row)), pa.array(leaf * len(self.trees) + b), pa.array(home)]
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "part", "home"])
 
-    def close(self, left: np.ndarray, right: np.ndarray, b: int) -> np.ndarray:
+    def near(self, left: np.ndarray, right: np.ndarray, b: int) -> np.ndarray:
+        """Pairs that may keep within block ``b``'s share: one product yields half of the squared distances, below zero."""
         left, right = self.block(left, b), self.block(right, b)
-        return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T <= self.shares[b]
+        half = lambda points: -(points**2).sum(axis=1, keepdims=True) / 2
+        left = np.hstack([left, half(left), np.ones((len(left), 1))]).astype(np.float32)
+        right = np.hstack([right, np.ones((len(right), 1)), half(right)]).astype(np.float32)
+        return left @ right.T >= -self.shares[b] / 2 - 1e-5  # for the short numbers
+
+    def within(self, points: np.ndarray, one: np.ndarray, other: np.ndarray, b: int) -> np.ndarray:
+        points = self.block(points, b)
+        return ((points[one] - points[other]) ** 2).sum(axis=1) <= self.shares[b]
 
     def compare(self, group: pa.Table) -> pa.Table:
         """Links of the vectors at home in a group with all that visit it: their number, and a connected vector."""
         b = group["part"][0].as_py() % len(self.shares)
         units = unit_rows(group["vector"].combine_chunks(), len(self.turn), self.kind)
-        points, copies = units @ self.turn, group["copies"].to_numpy()
+        # Rounded, so that every group finds the same distance for a pair.
+        points, copies = (units @ self.turn).round(9), group["copies"].to_numpy()
         homes, visitors = (np.flatnonzero(group[c].to_numpy()) for c in ("is_home", "is_visitor"))
         linked, root = np.zeros(len(units), np.int64), np.arange(len(units))
         for start in range(0, len(homes), 64):
             rows = homes[start : start + 64]
-            pairs = self.close(points[rows], points[visitors], b) & (rows[:, None] != visitors)
-            for earlier in range(b):  # a pair counts in the first block that brings it together
-                pairs &= ~self.close(points[rows], points[visitors], earlier)
-            one, other = np.nonzero(pairs)
+            one, other = np.nonzero(self.near(points[rows], points[visitors], b))
             one, other = rows[one], visitors[other]
-            alike = np.zeros(len(one), bool)
+            alike = one != other
+            for earlier in range(b):  # a pair counts in the first block that brings it together
+                one, other = one[alike], other[alike]
+                alike = ~self.within(points, one, other, earlier)
+            one, other = one[alike], other[alike]
+            alike = self.within(points, one, other, b)
             for i in range(0, len(one), 50_000):
                 part = slice(i, i + 50_000)
-                alike[part] = np.einsum("ij,ij->i", units[one[part]], units[other[part]]) >= self.least
+                alike[part] &= np.einsum("ij,ij->i", units[one[part]], units[other[part]]) >= self.least
             np.add.at(linked, one[alike], copies[other[alike]])
             root = joined(root, one[alike], other[alike])
         found = pa.array(np.flatnonzero((linked > 0) | (root != np.arange(len(root)))))
