@@ -16,6 +16,8 @@ TEMPLATES = {
     "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
     "MIT": "Released under the MIT License",
     "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
+    "GPL-1.0": "This work is licensed under the GNU General Public License, version 1",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
     "GPL-3.0 header": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
@@ -26,16 +28,31 @@ TEMPLATES = {
     "GPL-3.0 text": "GNU General Public License Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.",
     "GPL-2.0 text": "GNU General Public License Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc.",
     "Apache-2.0 text": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ Terms and conditions for use, reproduction, and distribution",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0",
     "CC-BY-4.0 long": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "CC-BY-SA-4.0 long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC-BY-ND-4.0 long": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "CC-BY-NC-4.0 long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC-BY-NC-SA-4.0 long": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "CC-BY-NC-ND-4.0 long": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     "All rights reserved": "All rights reserved",
 }
 
+# Licences of one family differ in a word or a number. Pairs of words that set them apart have to occur as they are:
+# the version, the kind of GNU licence, and the terms of a Creative Commons licence.
+TERMS = "affero|lesser|noncommercial|sharealike|noderivatives|nc|sa|nd"
+TELLS_APART = re.compile(rf"(version|v|by|attribution|{TERMS}) \d+|\d+ [1-9]\d*|gnu \w+|({TERMS}) \w+|\w+ ({TERMS})")
+UNKNOWN = "unknown"
+
 
 def template_pairs(text: str) -> list[str]:
     w = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
@@ -63,13 +80,16 @@ def scan_licenses(
 
     Returns one row per input row: ``doc_id``, ``license`` and ``score`` of the best notice (null without one), and
     ``notices``, all windows that match: score, licence, line where it begins. Of windows that overlap, the best
-    counts. Equal scores go to the name that sorts last.
+    counts. Equal scores go to the name that sorts last. A notice that is close to a template but differs in what sets
+    licences apart, such as the version, is ``unknown``. Null and empty texts have no notice; texts may be of any length,
+    other columns are ignored, and an empty table gives an empty one.
     """
     # A score of s needs sizes within a factor of (2 - s) / s, and as large a part of the template's pairs.
     factor = (2 - least_score) / least_score
     known = [(name, pairs, math.ceil(len(pairs) / factor - 1e-9), int(len(pairs) * factor + 1e-9)) for name, pairs in ((n, template_pairs(t)) for n, t in templates.items())]
     table = F.array(*(
-        F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(least).alias("least"), F.lit(reach).alias("reach"))
+        F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(least).alias("least"), F.lit(reach).alias("reach"),
+                 F.array(*(F.lit(i + 1) for i, p in enumerate(pairs) if TELLS_APART.fullmatch(p))).cast("array<int>").alias("decisive"))
         for name, pairs, least, reach in known
     ))
     every_pair = sorted({p for _, pairs, _, _ in known for p in pairs})
@@ -89,10 +109,11 @@ def scan_licenses(
 
         def best(mine: Column, h: Column, k: Column) -> Column:
             def scored(end: Column) -> Column:
-                common = F.size(F.array_distinct(F.transform(F.slice(mine, k + 1, end - k + 1), lambda x: x["pair"])))
-                last = F.get(mine, end)["at"]
+                pairs = F.transform(F.slice(mine, k + 1, end - k + 1), lambda x: x["pair"].cast("int"))
+                common, last = F.size(F.array_distinct(pairs)), F.get(mine, end)["at"]
+                known = F.size(F.array_except(t["decisive"], pairs)) == 0
                 return F.struct(
-                    (2 * common / (last - h["at"] + 1 + size)).alias("score"), t["license"].alias("license"),
+                    (2 * common / (last - h["at"] + 1 + size)).alias("score"), F.when(known, t["license"]).otherwise(UNKNOWN).alias("license"),
                     h["line"].alias("line"), h["at"].alias("first"), last.alias("last"),
                 )
 

@@ -158,6 +158,20 @@ def test_licenses_across_lines_and_inside_longer_ones(spark):
     assert [(n.license, n.line) for n in got[0].notices] == [("MIT grant", 2)]
 
 
+def test_variants_of_licenses_get_their_own_name(spark):
+    gnu, cc = "It is licensed under the GNU {} License, version {}.", "This work is licensed under a Creative Commons {} 4.0 International License."
+    texts = {
+        gnu.format("Affero General Public", 3): "AGPL-3.0", gnu.format("General Public", 1): "GPL-1.0", gnu.format("Lesser General Public", 2.1): "LGPL-2.1",
+        gnu.format("General Public", 2): "GPL-2.0", gnu.format("General Public", 3): "GPL-3.0", gnu.format("General Public", 7): "unknown",
+        cc.format("Attribution"): "CC-BY-4.0 long", cc.format("Attribution-NonCommercial"): "CC-BY-NC-4.0 long",
+        cc.format("Attribution-ShareAlike"): "CC-BY-SA-4.0 long", "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0", "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-NC 3.0": "unknown", "word " * 200_000 + "Released under the MIT License": "MIT",
+    }
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].license for i in range(len(texts))] == list(texts.values())
+
+
 def test_quality(spark):
     prose = " ".join(f"Sentence {i} has its own words." for i in range(20))
     rows = [(1, prose), (2, " | ".join(f"menu{i}" for i in range(50))), (3, None), (4, "again and again and so on it goes. " * 9)]
@@ -170,7 +184,7 @@ def test_tool_calls(spark):
     calls = [("c", "b", "add", '{"y": 2, "x": 1}', ["a"]), ("c", "a", "add", '{"x": "1"}', None), ("c", "l", "?", "{", ["l"])]
     calls = spark.createDataFrame(calls, "conv_id string, call_id string, tool string, arguments string, needs array<string>")
     results = spark.createDataFrame([("c", "a", "3"), ("c", "z", "4")], "conv_id string, call_id string, content string")
-    schemas = {"add": {"x": ("number", True), "y": ("number", True)}}
+    schemas = {"add": {"properties": {"x": {"type": "number"}, "y": {"type": "number"}}, "required": ["x", "y"]}}
     got = {r.call_id: r for r in tool_calls.link_tool_calls(calls, results, schemas).collect()}
     assert [(got[i].level, got[i].status) for i in "ablz"] == [(0, "answered"), (1, "unanswered"), (None, "unanswered"), (None, "no call")]
     assert got["b"].canonical == '{"arguments":{"x":1,"y":2},"id":"b","name":"add"}'
