@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagwise.operators import (
     breakdown,
     diagnostics,
+    fares,
     fault_sets,
     profiles,
     refunds,
@@ -212,3 +213,8 @@ def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_review_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty random records per flag and month for manual review."""
     return samples.flag_review_samples(_trips(spark, tables_dir), list(TRIP_COLUMNS))
+
+
+def fare_misfits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metered trips over 20 dollars away from the fare that their year's tariff asks for."""
+    return fares.fare_misfits(monthly_trips(spark, tables_dir))
