@@ -73,6 +73,7 @@ class WordBpe:
                 self._matcher.add_word(form, i)
         self._matcher.make_automaton()
         self._length = {i: len(form) for form, i in self._forms.items()}
+        self._longest_form = max(self._length.values())
         #: For each token the longest other one that it begins with.
         self._shorter = {i: self._longest_within(form[:-1]) for form, i in self._forms.items()}
         # Decoding: all token texts in one string, and where each begins.
@@ -143,7 +144,7 @@ class WordBpe:
 
     def _longest(self, form: str, place: int) -> int | None:
         """The longest token that matches at ``place``, if any."""
-        rest = form[place:]
+        rest = form[place : place + self._longest_form]
         return self._longest_within(rest[: self._matcher.longest_prefix(rest)])
 
     def _longest_within(self, text: str) -> int | None:
