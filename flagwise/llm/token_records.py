@@ -65,7 +65,8 @@ def write_token_records(
     """Encode every text, append ``end_id``, and write records in ascending id order; returns the index.
 
     A null text counts as empty, a null id comes first, and rows with one id stay separate records.
-    The texts are shuffled once, for the order. ``out_dir`` must be a folder that all executors share.
+    The texts are shuffled once, for the order. Rows that share an id, or have none, are spread over tasks by
+    their text. ``out_dir`` must be a folder that all executors share.
     """
     spark = docs.sparkSession
 
@@ -94,10 +95,11 @@ def write_token_records(
         if file is not None:
             file.close()
 
+    order = ("doc_id", F.xxhash64("text"))
     ordered = (
         docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
     )
     ordered.mapInArrow(write, INDEX_SCHEMA).write.mode("errorifexists").parquet(f"{out_dir}/index")
     return spark.read.parquet(f"{out_dir}/index")

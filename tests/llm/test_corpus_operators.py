@@ -38,6 +38,20 @@ def test_token_records_round_trip(spark, docs):
         start += len(ids)
 
 
+def test_records_without_an_id_are_spread_over_files(spark):
+    out = fresh_dir(spark, "records")
+    rows = [(None, f"text {i}") for i in range(2_000)] + [(i, "text") for i in range(1_000)]
+    merge_small = "spark.sql.adaptive.coalescePartitions.enabled"  # would put this little data into one file
+    spark.conf.set(merge_small, "false")
+    try:
+        index = token_records.write_token_records(spark.createDataFrame(rows, "doc_id long, text string"), out, BYTES)
+    finally:
+        spark.conf.set(merge_small, "true")
+    assert max(r["count"] for r in index.where("doc_id IS NULL").groupBy("file").count().collect()) < 1_000
+    records = sorted(token_records.read_token_records(spark, out).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in records] == [None] * 2_000 + list(range(1_000))
+
+
 def test_damaged_record_is_noticed():
     record = bytearray(token_records.frame(b"payload"))
     assert token_records.unframe(bytes(record)) == b"payload"
