@@ -15,6 +15,7 @@ from flagwise.operators import (
     fares,
     fault_sets,
     profiles,
+    record_keys,
     refunds,
     samples,
     segments,
@@ -218,3 +219,9 @@ def flag_review_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fare_misfits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metered trips over 20 dollars away from the fare that their year's tariff asks for."""
     return fares.fare_misfits(monthly_trips(spark, tables_dir))
+
+
+def record_key_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column sets that identify a trip record, which has no key of its own, and columns that others determine."""
+    trips = monthly_rows(tables.trip_records(spark, tables_dir))
+    return record_keys.record_keys(trips, trips.columns)
