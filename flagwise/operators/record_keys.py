@@ -10,17 +10,20 @@ Values are compared by their 64-bit hash. For numbers and times it differs whene
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagwise.session import materialize
 
-#: How many rows a task searches at once, and how many column sets one grouping job tests.
-BLOCK, SETS_PER_JOB = 100_000, 40
+#: How many rows a task searches at once, and for how many column sets.
+BLOCK, SETS_PER_TASK = 100_000, 250
+#: Any two large odd numbers, to mix hashes with.
+MULTIPLIERS = (6364136223846793005, 2862933555777941757)
 
 
 def _hashed_records(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -31,7 +34,9 @@ def _hashed_records(rows: DataFrame, columns: list[str]) -> DataFrame:
     records = materialize(hashed.distinct(), "hashed-records")
     kinds = records.agg(*(F.approx_count_distinct(c) for c in records.columns)).first()
     varied = sorted(records.columns, key=lambda c: -kinds[int(c)])
-    return materialize(records.orderBy(*varied), "ordered-records")
+    # A fixed number of parts: each job multiplies the rows, so few small ones would leave most cores idle.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(records.repartitionByRange(parts, *varied).sortWithinPartitions(*varied), "ordered-records")
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -47,12 +52,21 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, axis=1)
 
 
-def _neighbours(block: np.ndarray, chosen: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that agree in the chosen columns; they link all rows that do."""
+def _mixed(block: np.ndarray, chosen: tuple[int, ...], multiplier: int) -> np.ndarray:
+    """One number for the chosen columns of each row."""
     mixed = block[chosen[0]].copy()
     for c in chosen[1:]:
-        mixed *= 6364136223846793005  # any odd number; wraps around
+        mixed *= multiplier
         mixed += block[c]
+    return mixed
+
+
+def _neighbours(block: np.ndarray, chosen: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that agree in the chosen columns; they link all rows that do."""
+    mixed = _mixed(block, chosen, MULTIPLIERS[0])
+    ordered = np.sort(mixed)  # much faster than finding the order, which few sets need
+    if not (ordered[1:] == ordered[:-1]).any():
+        return np.empty(0, int), np.empty(0, int)
     order = np.argsort(mixed)
     same = np.flatnonzero(mixed[order[1:]] == mixed[order[:-1]])
     a, b = order[same], order[same + 1]
@@ -63,39 +77,46 @@ def _neighbours(block: np.ndarray, chosen: tuple[int, ...]) -> tuple[np.ndarray,
 def _ruled_out(records: DataFrame, sets: list[tuple[int, ...]], exceptions: Callable) -> set:
     """What ``exceptions(block, set)`` finds in any task: pairs of a set's number and a column, or -1."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = {}
-        for block in _blocks(batches):
-            for size in (1_000, 10_000, block.shape[1]):  # most exceptions show in few rows
-                for i, chosen in enumerate(sets):
-                    known = found.setdefault(i, set())
-                    if -1 not in known:
-                        known |= exceptions(block[:, :size], chosen, known)
-                if size >= block.shape[1]:
-                    break
-        pairs = [(i, c) for i, cs in found.items() for c in cs]
-        yield pa.RecordBatch.from_pydict({"i": pa.array([p[0] for p in pairs], pa.int32()), "c": pa.array([p[1] for p in pairs], pa.int32())})
+    def search(first: int) -> Callable:
+        part = dict(enumerate(sets[first : first + SETS_PER_TASK], first))
 
-    return {tuple(r) for r in records.mapInArrow(search, "i int, c int").distinct().collect()}
+        def search_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = {i: set() for i in part}
+            for block in _blocks(batches):
+                for size in (1_000, 10_000, BLOCK * 2):  # most exceptions show in few rows
+                    for i, chosen in part.items():
+                        if -1 not in found[i]:
+                            found[i] |= exceptions(block[:, :size], chosen, found[i])
+                    if size >= block.shape[1]:
+                        break
+            pairs = [(i, c) for i, cs in found.items() for c in cs]
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int32()) for k in (0, 1)], names=["i", "c"])
 
+        return search_part
 
-def _group(i: int, chosen: tuple[int, ...], value: int) -> Column:
-    """A record's group under one set, by a hash of 128 bits, and its value in the column that might be determined."""
-    columns = [F.col(str(c)) for c in chosen]
-    group = (F.xxhash64(F.lit(seed), *columns).alias(f"h{seed}") for seed in (1, 2))
-    return F.struct(F.lit(i).alias("i"), *group, (F.col(str(value)) if value >= 0 else F.lit(0).cast("long")).alias("v"))
+    parts = [records.mapInArrow(search(first), "i int, c int") for first in range(0, len(sets), SETS_PER_TASK)]
+    return {tuple(r) for r in reduce(DataFrame.union, parts).distinct().collect()} if parts else set()
 
 
 def _hold(records: DataFrame, tests: list[tuple[tuple[int, ...], int]]) -> list[tuple[tuple[int, ...], int]]:
     """The tests without an exception among all records: a set and the column it determines, or -1 if it is to be a key."""
-    broken = set()
-    for at in range(0, len(tests), SETS_PER_JOB):
-        part = tests[at : at + SETS_PER_JOB]
-        groups = records.select(F.inline(F.array(*(_group(at + i, *t) for i, t in enumerate(part))))).groupBy("i", "h1", "h2")
-        keys = [at + i for i, t in enumerate(part) if t[1] < 0]
-        counted = groups.agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
-        wrong = counted.where(F.when(F.col("i").isin(keys), F.col("n") > 1).otherwise(F.col("low") != F.col("high")))
-        broken |= {r.i for r in wrong.select("i").distinct().collect()}
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.stack([c.to_numpy() for c in batch.columns])
+            nothing = np.zeros(batch.num_rows, np.int64)
+            for i, (chosen, value) in enumerate(tests):
+                # Two hashes of a record's group, and its value in the column that might be determined.
+                columns = [np.full(batch.num_rows, i, np.int32), *(_mixed(block, chosen, m) for m in MULTIPLIERS), block[value] if value >= 0 else nothing]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["i", "h1", "h2", "v"])
+
+    if not tests:
+        return []
+    keys = [i for i, t in enumerate(tests) if t[1] < 0]
+    grouped = records.mapInArrow(groups, "i int, h1 long, h2 long, v long").groupBy("i", "h1", "h2")
+    counted = grouped.agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+    wrong = counted.where(F.when(F.col("i").isin(keys), F.col("n") > 1).otherwise(F.col("low") != F.col("high")))
+    broken = {r.i for r in wrong.select("i").distinct().collect()}
     return [t for i, t in enumerate(tests) if i not in broken]
 
 
