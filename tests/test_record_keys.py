@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from flagwise.operators import record_keys as search
 from flagwise.operators.record_keys import record_keys
 from flagwise.plans.diagnostic_jobs import record_key_search
 
@@ -65,3 +66,19 @@ def test_too_few_records(spark):
     for rows in ([], [(1, None)], [(1, None)] * 2):
         table = spark.createDataFrame(rows, "a int, b string")
         assert plain(record_keys(table, ["a", "b"])) == [("key", "a", ""), ("key", "b", "")]
+
+
+def test_sets_are_tested_on_the_few_rows_that_can_be_exceptions(spark, monkeypatch):
+    tested, hold = [], search._hold
+    monkeypatch.setattr(search, "EXCERPT", 100, raising=False)
+    monkeypatch.setattr(search, "_hold", lambda rows, tests: tested.append(rows.count()) or hold(rows, tests))
+    # Five pairs of rows agree in a; the excerpt is too small to show them.
+    table = spark.range(5000).selectExpr("id - if(id % 1000 = 1, 1, 0) AS a", "id % 7 AS b", "id AS c")
+    assert plain(record_keys(table, ["a", "b", "c"])) == [("key", "a,b", ""), ("key", "c", "")]
+    assert tested and max(tested) <= 10
+
+
+def test_rows_that_differ_in_the_place_of_a_null(spark):
+    rows = [(None, 5, 1), (5, None, 1), (5, None, 1)]
+    columns = list("abc")
+    assert plain(record_keys(spark.createDataFrame(rows, "a int, b int, c int"), columns)) == brute_force(rows, columns)
