@@ -9,6 +9,7 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flagwise.plans import audit_jobs
@@ -87,6 +88,15 @@ def test_flagged_rerun_replaces_partitions(spark):
     assert spark.read.parquet(out).count() == audit_jobs.file_lineage(spark, d).count()
 
 
+def test_flagged_rows_are_written_without_sorting_tasks(spark, monkeypatch):
+    setting, write, at_write = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *a, **k: at_write.append(int(spark.conf.get(setting))) or write(w, *a, **k))
+    before = spark.conf.get(setting)
+    written = audit_jobs.flagged_trip_export(spark, tables_dir("sf0.001"))
+    assert written.count() and min(at_write) >= 62  # one file per month
+    assert spark.conf.get(setting) == before
+
+
 def test_folder_reader_scans_once_per_schema(spark):
     from flagwise.sources.folder import ingest_monthly_folder, list_monthly_files, read_footers
     from landing_fixture import build_landing_folder
