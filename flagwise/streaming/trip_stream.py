@@ -34,7 +34,7 @@ from flagwise.operators.reports import flag_counts
 from flagwise.plans.audit import flagged_trips
 from flagwise.sources.filesystem import hadoop_path
 from flagwise.sources.landing import monthly_rows, with_file_period
-from flagwise.sources.sinks import PARTITION_COLUMNS
+from flagwise.sources.sinks import PARTITION_COLUMNS, unsorted_writes
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -118,7 +118,8 @@ def start_flagged_sink(
     """Append monthly rows with file year, month and ``flag_any`` to a Parquet table, exactly once."""
     rows = add_flag_any(with_file_period(monthly_rows(stream)), rules)
     w = writer(rows, paths.checkpoint, available_now)
-    return w.outputMode("append").format("parquet").partitionBy(*PARTITION_COLUMNS).start(paths.output)
+    with unsorted_writes(stream.sparkSession):  # a query keeps the settings that it starts with
+        return w.outputMode("append").format("parquet").partitionBy(*PARTITION_COLUMNS).start(paths.output)
 
 
 def start_null_pattern_counts(
